@@ -1,0 +1,23 @@
+"""Each query that has reference SQL beside its code returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from courtline.plans import catalog
+from helpers import assert_same_rows, duckdb_rows, spark_rows
+
+PACKAGE = Path(__file__).resolve().parents[1] / "courtline"
+SQL_FILES = sorted(PACKAGE.rglob("*.sql"))
+ORDERED = {"serve_win_rates", "match_features", "select_features"}
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
+def test_query_matches_reference_sql(spark, sf001, sql_file):
+    name = sql_file.stem
+    job = getattr(catalog, name)
+    expected = duckdb_rows(sql_file.read_text(), sf001)
+    actual = spark_rows(job(spark, sf001))
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
