@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import features, slams, tour
+from courtline.operators import features, point_stats, quality, slams, tour, tour_stats
+from courtline.session import new_work_folder
 from courtline.sources.tables import TennisTables
 
 
@@ -113,3 +114,135 @@ def tour_results(spark: SparkSession, folder: str) -> DataFrame:
 def tour_results_flat_tiers(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return tour.tour_results(t.tour_matches, t.event_tiers, tour="atp", flat_tiers=True)
+
+
+# --- tour reports -----------------------------------------------------------
+
+
+def tournament_champions(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.tournament_champions(_tables(spark, folder).tour_matches)
+
+
+def upset_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.upset_rates(_tables(spark, folder).tour_matches)
+
+
+def match_endings(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.match_endings(_tables(spark, folder).tour_matches)
+
+
+def level_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return tour_stats.level_season_summary(t.tour_matches, t.event_tiers)
+
+
+def deepest_round(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return tour_stats.deepest_round(t.tour_matches, t.event_tiers)
+
+
+def player_season_awards(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return tour_stats.player_season_awards(t.tour_matches, t.event_tiers)
+
+
+def player_win_loss(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.player_win_loss(_tables(spark, folder).tour_matches)
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.head_to_head(_tables(spark, folder).tour_matches)
+
+
+def player_season_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.player_season_rank(_tables(spark, folder).tour_matches)
+
+
+def player_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.player_profiles(_tables(spark, folder).tour_matches)
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.approx_distinct_players(_tables(spark, folder).tour_matches)
+
+
+# --- point log reports --------------------------------------------------------
+
+
+def serve_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.serve_profile(_tables(spark, folder).slam_points)
+
+
+def break_point_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.break_point_conversion(_tables(spark, folder).slam_points)
+
+
+def match_points_won(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.match_points_won(_tables(spark, folder).slam_points)
+
+
+def match_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.match_duration(_tables(spark, folder).slam_points)
+
+
+def serve_speed_by_event(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.serve_speed_by_event(_tables(spark, folder).slam_points)
+
+
+def approx_serve_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.approx_serve_speed_quantiles(_tables(spark, folder).slam_points)
+
+
+def rally_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.rally_length_histogram(_tables(spark, folder).slam_points)
+
+
+def surface_serve_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.surface_serve_rates(_tables(spark, folder).slam_points)
+
+
+def player_serve_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return point_stats.player_serve_stats(t.slam_matches, t.slam_points)
+
+
+def momentum_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.momentum_runs(_tables(spark, folder).slam_points)
+
+
+def heavy_match_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return point_stats.heavy_match_ids(_tables(spark, folder).slam_points)
+
+
+def point_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated point table (one row per copy group) and report copies per match."""
+    out = new_work_folder(spark, "point_log_dedup")
+    point_stats.copy_groups(_tables(spark, folder).slam_points).write.mode("overwrite").parquet(out)
+    return point_stats.copy_report(spark.read.parquet(out))
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def point_log_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag point rows, write clean and quarantined rows, and count outcomes per file."""
+    t = _tables(spark, folder)
+    out = new_work_folder(spark, "point_log_validation")
+    quality.write_by_outcome(quality.tag_point_rows(t.slam_points, t.slam_matches), out)
+    return quality.outcome_counts(spark.read.parquet(out))
+
+
+def tour_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag tour rows, write clean and quarantined rows, and count outcomes per file."""
+    out = new_work_folder(spark, "tour_row_validation")
+    quality.write_by_outcome(quality.tag_tour_rows(_tables(spark, folder).tour_matches), out)
+    return quality.outcome_counts(spark.read.parquet(out))
+
+
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_conflicts(_tables(spark, folder).match_winners)
+
+
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.source_coverage(t.tour_matches, t.slam_matches, t.slam_points)
