@@ -10,9 +10,12 @@ under the session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtline.ml import win_model
 from courtline.operators import features, point_stats, quality, slams, tour, tour_stats
-from courtline.session import new_work_folder
+from courtline.plans import jobs
+from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources.tables import TennisTables
 
 
@@ -246,3 +249,67 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return quality.source_coverage(t.tour_matches, t.slam_matches, t.slam_points)
+
+
+# --- win model ------------------------------------------------------------------
+
+
+def _default_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of all four slams, 2011-2025, materialised once in the shared checkpoint folder."""
+    shared_checkpoint_root(spark)
+    t = _tables(spark, folder)
+    return features.select_features(t.slam_matches, t.slam_points, t.tour_matches, t.match_winners).checkpoint(
+        eager=True
+    )
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return win_model.holdout_split(
+        features.select_features(t.slam_matches, t.slam_points, t.tour_matches, t.match_winners)
+    )
+
+
+def win_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the network on the default feature rows, save it, and return every row scored."""
+    report = win_model.train(_default_features(spark, folder), model_path=new_work_folder(spark, "win_model"))
+    return report.scored
+
+
+def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout accuracy of a freshly trained network beside the majority-class share."""
+    report = win_model.train(_default_features(spark, folder))
+    return win_model.holdout_accuracy(report.scored)
+
+
+def win_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the network, then load it from its path and score seasons 2022-2025."""
+    rows = _default_features(spark, folder)
+    path = new_work_folder(spark, "win_model")
+    win_model.train(rows, model_path=path)
+    later = rows.where(F.col("year").between(2022 - features.SEASON_OFFSET, 2025 - features.SEASON_OFFSET))
+    return win_model.score(path, later)
+
+
+def win_model_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return win_model.train(_default_features(spark, folder), classifier="logistic").scored
+
+
+def win_model_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return win_model.cross_validate(_default_features(spark, folder))
+
+
+def later_season_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_folder(spark, "later_season_predictions")
+    return jobs.later_season_predictions(_tables(spark, folder), f"{out}/model", f"{out}/predictions")
+
+
+# --- written tables ---------------------------------------------------------------
+
+
+def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.event_backfill(_tables(spark, folder), new_work_folder(spark, "event_backfill"))
+
+
+def tour_results_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.tour_results_export(_tables(spark, folder), new_work_folder(spark, "tour_results"), "atp")
