@@ -28,7 +28,7 @@ _SERVES = ((1, "first"), (2, "secnd"))
 _SIDES = (1, 2)
 
 
-def _serve_count_aggs() -> list[Column]:
+def serve_count_aggs() -> list[Column]:
     """Per side and serve: points served and points won by the server."""
     serve = codes.serve_value("ServeIndicator", "ServeNumber")
     out = []
@@ -49,7 +49,7 @@ def _error_sum_aggs() -> list[Column]:
     return out
 
 
-def _serve_rates() -> list[Column]:
+def serve_rate_columns() -> list[Column]:
     return [
         F.try_divide(F.col(f"_p{p}_{name}_won"), F.col(f"_p{p}_{name}_served")).cast("double").alias(f"p{p}_{name}_won")
         for p in _SIDES
@@ -66,7 +66,7 @@ def _win_err(p: int, fan_out: Column | None = None) -> Column:
 
 def match_point_counts(points: DataFrame) -> DataFrame:
     """Per match id: serve and outcome counts and summed winners and errors."""
-    return points.groupBy("match_id").agg(*_serve_count_aggs(), *_error_sum_aggs())
+    return points.groupBy("match_id").agg(*serve_count_aggs(), *_error_sum_aggs())
 
 
 def serve_win_rates(slam_points: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def serve_win_rates(slam_points: DataFrame) -> DataFrame:
     A rate with no qualifying serve points is null.  Every point row counts,
     repeats included.
     """
-    return match_point_counts(slam_points).select("match_id", *_serve_rates()).orderBy("match_id")
+    return match_point_counts(slam_points).select("match_id", *serve_rate_columns()).orderBy("match_id")
 
 
 def winner_error_ratio(slam_points: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def _features_from_parts(match_side: DataFrame, point_counts: DataFrame, winners
         "p2_age",
         "p1_rank_points",
         "p2_rank_points",
-        *_serve_rates(),
+        *serve_rate_columns(),
         _win_err(1, fan_out),
         _win_err(2, fan_out),
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from courtline.ml import win_model
 from courtline.operators import features, point_stats, quality, slams, tour, tour_stats
-from courtline.plans import jobs
+from courtline.plans import jobs, keyed_table
 from courtline.session import new_work_folder, shared_checkpoint_root
-from courtline.sources.tables import TennisTables
+from courtline.sources.tables import TennisTables, read_table
+from courtline.streaming import live
 
 
 def _tables(spark: SparkSession, folder: str) -> TennisTables:
@@ -313,3 +314,59 @@ def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def tour_results_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.tour_results_export(_tables(spark, folder), new_work_folder(spark, "tour_results"), "atp")
+
+
+# --- streams ------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema = read_table(spark, folder, name).schema
+    return live.file_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
+def live_serve_rates_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "live_serve_rates")
+    live.live_serve_rates(_stream_of(spark, folder, "slam_points"), f"{work}/table", f"{work}/checkpoint")
+    return live.read_serve_rates(spark, f"{work}/table")
+
+
+def live_scoreboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "live_scoreboard")
+    live.live_scoreboard(_stream_of(spark, folder, "slam_points"), f"{work}/table", f"{work}/checkpoint")
+    return keyed_table.read_table(spark, f"{work}/table").select(
+        "match_id", "rows_seen", "current_set", "p1_points_won", "p2_points_won"
+    )
+
+
+def label_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "label_upserts")
+    live.label_upserts(_stream_of(spark, folder, "match_winners"), f"{work}/table", f"{work}/checkpoint")
+    return keyed_table.read_table(spark, f"{work}/table").select("match_id", "winner", "line_no")
+
+
+def point_feed_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "point_feed_dedup")
+    points = _stream_of(spark, folder, "slam_points")
+    live.dedup_point_feed(points, f"{work}/clean", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/clean").select(*points.columns)
+
+
+def event_points_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "event_points_stream")
+    live.event_point_appends(
+        _stream_of(spark, folder, "slam_points"), _tables(spark, folder), f"{work}/events", f"{work}/checkpoint"
+    )
+    return jobs.read_event_table(spark, f"{work}/events")
+
+
+def tour_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "tour_results_stream")
+    live.tour_result_appends(
+        _stream_of(spark, folder, "tour_matches"), _tables(spark, folder).event_tiers, f"{work}/results", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/results").select(*tour.TOUR_RESULT_COLUMNS)
+
+
+def label_table_merge_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Merge the folder's label file into the label table at ``table_path``."""
+    return jobs.label_table_merge(_tables(spark, folder).match_winners, table_path)
