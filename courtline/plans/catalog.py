@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.ml import win_model
-from courtline.operators import features, point_stats, quality, slams, tour, tour_stats
+from courtline.operators import features, point_stats, quality, ratings, slams, tour, tour_stats
 from courtline.plans import jobs, keyed_table
 from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources.tables import TennisTables, read_table
@@ -370,3 +370,23 @@ def tour_results_stream(spark: SparkSession, folder: str) -> DataFrame:
 def label_table_merge_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     """Merge the folder's label file into the label table at ``table_path``."""
     return jobs.label_table_merge(_tables(spark, folder).match_winners, table_path)
+
+
+# --- ratings and graphs -------------------------------------------------------------
+
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ratings.elo_ratings(t.tour_matches, t.event_tiers)
+
+
+def player_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.player_pagerank(_tables(spark, folder).tour_matches)
+
+
+def player_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.player_graph_components(_tables(spark, folder).tour_matches)
+
+
+def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.bradley_terry_strengths(_tables(spark, folder).tour_matches)
