@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from courtline.functions import codes
 from courtline.schemas import EVENT_KEY, EVENT_POINT_COLUMNS, EVENT_POINTS, POINT_LOG_SOURCE
+from courtline.session import shared_checkpoint_root
+
+# The match side of the point join is broadcast only when it has at most this
+# many rows (about 100 bytes each); larger match sides use a shuffle join.
+BROADCAST_MATCH_ROWS = 250_000
 
 
 def slam_draw_matches(slam_matches: DataFrame) -> DataFrame:
@@ -225,10 +230,17 @@ def event_points(
     Each match row of a complete event, with both players' ranks, is repeated
     once per point of that match; a match with no points gives one row with
     null point columns.  Points whose match is not listed are dropped.
+
+    The match side is materialised once (it feeds both branches) and its row
+    count decides the join: below ``BROADCAST_MATCH_ROWS`` it is broadcast and
+    the point log streams past it without a shuffle; above, both sides are
+    shuffled on ``match_id`` and adaptive execution splits a skewed match.
     """
-    matches = event_matches(slam_matches, slam_points, tour_matches, tours, seasons, slams)
+    shared_checkpoint_root(slam_points.sparkSession)
+    matches = event_matches(slam_matches, slam_points, tour_matches, tours, seasons, slams).checkpoint(eager=True)
+    small = matches.count() <= BROADCAST_MATCH_ROWS
     points = slam_point_log(slam_points).select("match_id", *[name for name, _ in EVENT_POINT_COLUMNS])
-    with_points = matches.join(points, "match_id", "inner")
+    with_points = points.join(F.broadcast(matches) if small else matches, "match_id", "inner")
     logged_ids = slam_points.select("match_id").distinct()
     without_points = matches.join(logged_ids, "match_id", "left_anti").withColumns(
         {name: F.lit(None).cast(kind) for name, kind in EVENT_POINT_COLUMNS}

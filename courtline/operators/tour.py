@@ -56,15 +56,20 @@ def check_tour(tour: str) -> str:
     return tour.lower()
 
 
+def override_table(spark, overrides: dict[str, int] | None = None) -> DataFrame:
+    """The override entries as a small table built on the JVM (its size is known to the planner)."""
+    overrides = TIER_OVERRIDES if overrides is None else overrides
+    rows = [F.struct(F.lit(event).alias("event"), F.lit(points).cast("long").alias("points")) for event, points in overrides.items()]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
 def tier_table_upsert(event_tiers: DataFrame, overrides: dict[str, int] | None = None) -> DataFrame:
     """Effective tier lookup: the tier file with the override entries upserted.
 
     Names compare exactly (case, spaces and accents matter).  An override name
     in the file replaces that row's points; one not in the file is added.
     """
-    overrides = TIER_OVERRIDES if overrides is None else overrides
-    spark = event_tiers.sparkSession
-    extra = spark.createDataFrame(list(overrides.items()), "event string, points bigint")
+    extra = override_table(event_tiers.sparkSession, overrides)
     base = event_tiers.select("event", F.col("points").cast("long").alias("points")).groupBy("event").agg(
         F.max("points").alias("points")
     )
@@ -86,8 +91,7 @@ def flat_tier_table(event_tiers: DataFrame, overrides: dict[str, int] | None = N
     # One scalar: the points on the file's last row.
     last_points = positioned.agg(F.max_by("points", "_pos")).first()[0]
     flat = positioned.select("event").distinct().withColumn("points", F.lit(last_points).cast("long"))
-    overrides = TIER_OVERRIDES if overrides is None else overrides
-    extra = event_tiers.sparkSession.createDataFrame(list(overrides.items()), "event string, points bigint")
+    extra = override_table(event_tiers.sparkSession, overrides)
     return flat.join(extra.select("event"), "event", "left_anti").unionByName(extra)
 
 
