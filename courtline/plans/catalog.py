@@ -221,7 +221,7 @@ def heavy_match_ids(spark: SparkSession, folder: str) -> DataFrame:
 def point_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated point table (one row per copy group) and report copies per match."""
     out = new_work_folder(spark, "point_log_dedup")
-    point_stats.copy_groups(_tables(spark, folder).slam_points).write.mode("overwrite").parquet(out)
+    point_stats.copy_groups(_tables(spark, folder).slam_points).write.parquet(out)
     return point_stats.copy_report(spark.read.parquet(out))
 
 
