@@ -1,6 +1,6 @@
 """Run one named job over a landing folder and write its result.
 
-    spark-submit --py-files courtline.zip -m courtline match_features /data/tennis /out/match_features
+    spark-submit --py-files courtline.zip courtline/__main__.py match_features /data/tennis /out/match_features
     python -m courtline --list
 
 The result is written as Parquet to a new output folder (the job fails if the
