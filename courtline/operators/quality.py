@@ -76,7 +76,8 @@ def tag_tour_rows(tour_matches: DataFrame) -> DataFrame:
 
 def write_by_outcome(tagged: DataFrame, path: str) -> None:
     """Write tagged rows once, partitioned by outcome (valid = clean table), to a new ``path``."""
-    tagged.hint("rebalance", "outcome").write.partitionBy("outcome").parquet(path)
+    # Few outcomes: each task writes at most one file per outcome, so no extra shuffle is needed.
+    tagged.write.partitionBy("outcome").parquet(path)
 
 
 def outcome_counts(tagged: DataFrame) -> DataFrame:
