@@ -77,11 +77,10 @@ def tier_table_upsert(event_tiers: DataFrame, overrides: dict[str, int] | None =
 
 
 def flat_tier_table(event_tiers: DataFrame, overrides: dict[str, int] | None = None) -> DataFrame:
-    """Tier lookup in which every listed name carries the points of the file's last row.
+    """Legacy tier lookup: every listed name carries the points of the file's last row.
 
-    Reproduces the original consolidation's behaviour, where a lookup built
-    from two independent loops left every name at the last row's value.  The
-    override entries then apply as usual.
+    Kept so results can be compared with tables consolidated under that
+    lookup.  The override entries then apply as usual.
     """
     positioned = event_tiers.select(
         "event",
@@ -168,8 +167,8 @@ def tour_results(
 
     Tour and season come from the landed file name.  Only the files of the
     requested seasons are read: the file names are listed up front and the
-    filter on them reaches the Parquet scan.  ``flat_tiers`` reproduces the
-    original tier lookup (see ``flat_tier_table``).
+    filter on them reaches the Parquet scan.  ``flat_tiers`` selects the
+    legacy tier lookup (see ``flat_tier_table``).
     """
     tour = check_tour(tour)
     if end_season is None:

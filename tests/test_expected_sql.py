@@ -1,4 +1,4 @@
-"""Each query that has reference SQL beside its code returns exactly what the SQL returns.
+"""Each query with expected-result SQL beside its code returns exactly what the SQL returns.
 
 Runs on the smallest tables, and on the table copy with nulls, repeated rows
 and repeated keys when it is present.
@@ -28,12 +28,12 @@ def check(spark, folder, sql_file):
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
-def test_query_matches_reference_sql(spark, sf0001, sql_file):
+def test_query_matches_expected_sql(spark, sf0001, sql_file):
     check(spark, sf0001, sql_file)
 
 
 @pytest.mark.parametrize("sql_file", OPERATOR_SQL, ids=lambda p: p.stem)
-def test_query_matches_reference_sql_on_odd_rows(spark, sql_file):
+def test_query_matches_expected_sql_on_odd_rows(spark, sql_file):
     odd = data_root() / "odd"
     if not odd.exists():
         pytest.skip("no odd-row tables")
