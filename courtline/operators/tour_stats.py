@@ -242,3 +242,39 @@ def approx_distinct_players(tour_matches: DataFrame, relative_sd: float = 0.01)
         .groupBy("tour", "season")
         .agg(F.approx_count_distinct("player_id", relative_sd).cast("double").alias("estimated_players"))
     )
+
+
+_TIEBREAK_SET = r"^([0-9]+)-([0-9]+)\([0-9]+\)$"
+
+
+def tiebreak_records(tour_matches: DataFrame) -> DataFrame:
+    """Tiebreak sets played and won per tour and player id, parsed from tour scores.
+
+    A score piece such as '7-6(4)' is a tiebreak set; scores are written from
+    the match winner's side, so the winner took the tiebreak when the first
+    game count is the larger.  Repeated rows count each time; a null id
+    credits nobody on that side.
+    """
+    sets = _with_tour_season(tour_matches).select(
+        "tour", "winner_id", "loser_id", F.explode(F.split(F.col("score"), " ", -1)).alias("piece")
+    )
+    tiebreaks = sets.where(F.col("piece").rlike(_TIEBREAK_SET)).select(
+        "tour",
+        "winner_id",
+        "loser_id",
+        (
+            F.regexp_extract("piece", _TIEBREAK_SET, 1).cast("long")
+            > F.regexp_extract("piece", _TIEBREAK_SET, 2).cast("long")
+        ).alias("winner_took"),
+    )
+    sides = _sides(
+        {"player_id": F.col("winner_id"), "won": F.col("winner_took").cast("int")},
+        {"player_id": F.col("loser_id"), "won": (~F.col("winner_took")).cast("int")},
+    )
+    return (
+        tiebreaks.select("tour", sides)
+        .where(F.col("player_id").isNotNull())
+        .groupBy("tour", "player_id")
+        .agg(F.count(F.lit(1)).alias("tiebreaks_played"), F.sum("won").cast("long").alias("tiebreaks_won"))
+        .withColumn("tiebreak_win_share", (F.col("tiebreaks_won") / F.col("tiebreaks_played")).cast("double"))
+    )

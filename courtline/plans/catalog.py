@@ -390,3 +390,7 @@ def player_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.bradley_terry_strengths(_tables(spark, folder).tour_matches)
+
+
+def tiebreak_records(spark: SparkSession, folder: str) -> DataFrame:
+    return tour_stats.tiebreak_records(_tables(spark, folder).tour_matches)
