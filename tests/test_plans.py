@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from courtline.plans import catalog
@@ -43,9 +45,18 @@ def test_tour_rows_are_not_shuffled(spark, sf0001):
     assert "BroadcastHashJoin" in text
 
 
+def scanned_columns(df) -> list[set[str]]:
+    text = plan_text(df)
+    return [set(cols.split(",")) for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", text)]
+
+
 def test_point_scan_reads_only_needed_columns(spark, sf0001):
-    df = catalog.serve_win_rates(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<match_id:string,PointWinner:int,PointServer:int" in text.replace("\n", " ") or (
-        "P1NetPoint" not in text and "ServeWidth" not in text
-    )
+    scans = scanned_columns(catalog.serve_win_rates(spark, sf0001))
+    cleaned = [{c.split("#")[0] for c in cols} for cols in scans]
+    assert cleaned == [{"match_id", "PointWinner", "PointServer", "ServeIndicator", "ServeNumber"}]
+
+
+def test_tour_report_reads_only_needed_columns(spark, sf0001):
+    scans = scanned_columns(catalog.head_to_head(spark, sf0001))
+    cleaned = [{c.split("#")[0] for c in cols} for cols in scans]
+    assert cleaned == [{"winner_id", "loser_id", "source_file"}]
