@@ -1,0 +1 @@
+"""The match win-probability model on Spark ML."""
