@@ -100,3 +100,23 @@ def test_serve_rates_ignore_duplication(spark):
     once = {r.match_id: r for r in features.serve_win_rates(points).collect()}
     twice = {r.match_id: r for r in features.serve_win_rates(points.unionByName(points)).collect()}
     assert once == twice
+
+
+def test_winner_backfill_sources(spark):
+    # Invented match ids: one decided in the match list, one only in the label file
+    # (its last line says player 2 won), one with no label anywhere.
+    base = {"year": 2019, "slam": "ausopen", "player1": "A. Bell", "player2": "C. Dorn", "source_file": "2019-ausopen-matches.csv"}
+    matches = example_matches(spark, extra=[]).where("1 = 0").unionByName(
+        example_matches(spark, extra=[
+            {**base, "match_id": "2019-ausopen-MS702", "winner": 1},
+            {**base, "match_id": "2019-ausopen-WS101"},
+            {**base, "match_id": "2019-ausopen-MS703"},
+        ]).where("match_id <> '2019-ausopen-MS701'")
+    )
+    labels = winner_rows(spark, [("2019-ausopen-2101", 1, 3), ("2019-ausopen-2101", 0, 9), ("2019-ausopen-1702", 0, 4)])
+    got = {r.match_id: (r.winner, r.source) for r in features.winner_backfill(matches, labels).collect()}
+    assert got == {
+        "2019-ausopen-MS702": (1, "match_list"),
+        "2019-ausopen-WS101": (2, "label_file"),
+        "2019-ausopen-MS703": (None, None),
+    }
