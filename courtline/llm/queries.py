@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, line_dedup, mixing
+from courtline.llm import exact_dedup, line_dedup, mixing, url_filter, vector_search
 from courtline.sources.tables import read_table
 
 
@@ -28,3 +28,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size"))
     return mixing.mixing_plan(spark, sized, weights=(1, 2, 3), max_repeats=3)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector among all others, in whole 1/256 steps."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_k(spark, rows, is_query=F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+# Hosts and path starts with a settled verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict, with the explicit rule that decided it, if any."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
