@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, line_dedup, mixing, url_filter, vector_search
+from courtline.llm import exact_dedup, line_dedup, mixing, tokens, url_filter, vector_search
 from courtline.sources.tables import read_table
 
 
@@ -49,3 +51,20 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and verdict, with the explicit rule that decided it, if any."""
     return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Per document: the number of its tokens, and digests of its ids and of the text they decode to.
+
+    The vocabulary lies in ``tokenizer_folder``, by default the folder that
+    TOKENIZER_DIR names.
+    """
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = tokens.decode_ids(spark, tokens.encode_texts(spark, docs, file), file)
+    return decoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
