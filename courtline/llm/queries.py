@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, line_dedup, mixing, tokens, url_filter, vector_search
+from courtline.llm import exact_dedup, line_dedup, mixing, near_dedup, tokens, url_filter, vector_search
 from courtline.sources.tables import read_table
 
 
@@ -68,3 +68,9 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = N
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicates(spark, docs, words=2, percent=80)
