@@ -30,6 +30,8 @@ from courtline.session import new_work_folder
 REGISTERS, BANDS = 128, 32
 # A register is the number of steps of this ratio by which the smallest hash lies below 1 / RATE.
 RATIO, RATE = 1.02, 20.0
+# Up to so many ids (about 100 MB) are sent to all executors.
+BROADCAST_NODES = 6_000_000
 FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
 
@@ -140,7 +142,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, folde
                     linked.append(100 * common >= percent * (len(a) + len(b) - common))
                 yield piece.select(["node", "centre"]).filter(pa.array(linked, pa.bool_()))
 
-    nodes = pairs.select("node").union(pairs.select("centre")).distinct()
+    pairs.select("node").union(pairs.select("centre")).distinct().write.parquet(f"{folder}/nodes")
+    nodes = docs.sparkSession.read.parquet(f"{folder}/nodes")
+    if nodes.count() <= BROADCAST_NODES:  # then the texts of all others need not be shuffled
+        nodes = F.broadcast(nodes)
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
     texts.write.parquet(f"{folder}/texts")
     texts = docs.sparkSession.read.parquet(f"{folder}/texts")
