@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, line_dedup, mixing, near_dedup, tokens, url_filter, vector_search
+from courtline.llm import exact_dedup, line_dedup, mixing, near_dedup, quality, tokens, url_filter, vector_search
 from courtline.sources.tables import read_table
 
 
@@ -74,3 +74,21 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return near_dedup.near_duplicates(spark, docs, words=2, percent=80)
+
+
+def _remainder(doc_id: Column, parts: int) -> Column:
+    """Deals documents into parts by their id."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality score, and whether its label was held out from learning."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = _remainder(F.col("doc_id"), 3) == 1
+    scored = quality.score_quality(spark, docs.select("doc_id", "text"), labels.where(~held_out))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )

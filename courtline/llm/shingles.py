@@ -40,22 +40,31 @@ def pieces(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20):
         yield batch.slice(int(start), int(end - start))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of all texts, and where each text's words begin (with the end as last item).
-
-    Words are runs without blanks, compared without the case of A-Z.  Null
-    texts have no words.
-    """
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text begins (with the end as last item)."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     if ends[-1] == ends[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-    ends = ends - ends[0]
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text_bytes`` begins and ends."""
     inside = np.concatenate([[False], ~BLANK[data], [False]])
     new_text = np.zeros(len(data) + 1, bool)
     new_text[ends] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | new_text))
-    stops = np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
+    return starts, np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of all texts, and where each text's words begin (with the end as last item).
+
+    Words are runs without blanks, compared without the case of A-Z.  Null
+    texts have no words.
+    """
+    data, ends = text_bytes(texts)
+    starts, stops = word_spans(data, ends)
     size = 1 << int(len(data)).bit_length()
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * _powers(BASE, size)[: len(data)])])
     hashes = (sums[stops] - sums[starts]) * _powers(INVERSE, size)[starts]
