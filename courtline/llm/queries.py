@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import exact_dedup, line_dedup, mixing, near_dedup, quality, tokens, url_filter, vector_search
+from courtline.llm import (
+    exact_dedup,
+    languages,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    tokens,
+    url_filter,
+    vector_search,
+)
 from courtline.sources.tables import read_table
 
 
@@ -92,3 +102,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its predicted language, and whether its own label was held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _remainder(F.col("doc_id"), 4) == 2
+    labelled = docs.where(~held_out).select("doc_id", "text", "lang")
+    found = languages.tell_languages(spark, docs.select("doc_id", "text"), labelled)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_share").alias("score"))
