@@ -91,14 +91,22 @@ def _remainder(doc_id: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % parts
 
 
+def _label_held_out() -> Column:
+    return _remainder(F.col("doc_id"), 3) == 1
+
+
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels to learn from; a third of all is held out for tests."""
+    return read_table(spark, folder, "labels").where(~_label_held_out()).select("doc_id", "quality")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its quality score, and whether its label was held out from learning."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    held_out = _remainder(F.col("doc_id"), 3) == 1
-    scored = quality.score_quality(spark, docs.select("doc_id", "text"), labels.where(~held_out))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_quality(spark, docs, learning_labels(spark, folder))
     return scored.select(
         "doc_id",
-        held_out.alias("held_out"),
+        _label_held_out().alias("held_out"),
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
