@@ -153,13 +153,15 @@ class LanguageModel:
         """Fit to code-switched sequences that are put together from runs of words of the given texts."""
         languages = sorted(set(labels))
         numbers = [languages.index(label) for label in labels]
-        hashes, begins = word_hashes(pa.array(texts, pa.string()))
-        lexicon = Lexicon.learn(hashes, np.repeat(numbers, np.diff(begins)), len(languages))
+        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+        hashes, begins = zip(*(word_hashes(piece.column("text")) for piece in pieces(batch)))
+        sizes = np.concatenate([np.diff(b) for b in begins])
+        lexicon = Lexicon.learn(np.concatenate(hashes), np.repeat(numbers, sizes), len(languages))
 
         rng = np.random.default_rng(0)
         words: list[str] = []
         truth: list[int] = []
-        for at in rng.permutation(np.repeat(np.arange(len(texts)), 3)):
+        for at in rng.permutation(len(texts)):
             found = WORD.findall(texts[at])
             start = rng.integers(max(1, len(found) - 8))
             run = found[start : start + rng.integers(4, 48)]
@@ -196,7 +198,7 @@ def learn_languages(labelled: DataFrame, most_docs: int, max_chars: int) -> Lang
 
 
 def tell_languages(
-    spark: SparkSession, docs: DataFrame, labelled: DataFrame, most_docs: int = 800, max_chars: int = 20_000
+    spark: SparkSession, docs: DataFrame, labelled: DataFrame, most_docs: int = 1000, max_chars: int = 20_000
 ) -> DataFrame:
     """Adds lang_pred and lang_share to ``docs``: the main language of each text and its share of the words.
 

@@ -69,14 +69,16 @@ class WordVectors:
         row_of[frequent] = np.arange(len(frequent))
         rows, size = row_of[rows], (len(frequent) + 1) * DIMS
         sums = np.zeros(size)
-        for part in range(NONZERO):
-            drawn = mix(tokens + np.uint64(part + 1))
-            place, sign = (drawn % np.uint64(DIMS)).astype(np.int64), 1.0 - 2.0 * (drawn >> np.uint64(63))
-            for step in range(WINDOW + 1):
-                here, there = slice(None, len(tokens) - step), slice(step, None)
-                same = text_of[here] == text_of[there]
-                for own, other in ((here, there), (there, here))[: 1 + (step > 0)]:
-                    sums += np.bincount(rows[own] * DIMS + place[other], sign[other] * same, size)
+        for start in range(0, len(tokens), 1 << 18):
+            near, row, owner = (x[start : start + (1 << 18)] for x in (tokens, rows, text_of))
+            for part in range(NONZERO):
+                drawn = mix(near + np.uint64(part + 1))
+                place, sign = (drawn % np.uint64(DIMS)).astype(np.int64), 1.0 - 2.0 * (drawn >> np.uint64(63))
+                for step in range(WINDOW + 1):
+                    here, there = slice(None, len(near) - step), slice(step, None)
+                    same = owner[here] == owner[there]
+                    for own, other in ((here, there), (there, here))[: 1 + (step > 0)]:
+                        sums += np.bincount(row[own] * DIMS + place[other], sign[other] * same, size)
         vectors = sums.reshape(-1, DIMS)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         vectors[-1] = 0
@@ -157,10 +159,19 @@ class QualityModel:
         return np.column_stack([*pooled, sizes])
 
     @classmethod
-    def learn(cls, texts: pa.Array, labels: np.ndarray, most_words: int) -> QualityModel:
-        streams, text_of = token_streams(texts)
-        model = cls([WordVectors.learn(tokens, text_of, most_words) for tokens in streams], None)
-        model.network = Network.train(model.inputs(texts), labels.astype(float))
+    def learn(cls, texts: pa.RecordBatch, most_words: int) -> QualityModel:
+        """``texts`` has text and quality."""
+        parts = [piece.column("text") for piece in pieces(texts)]
+        streams, owners, before = [], [], 0
+        for part in parts:
+            found, text_of = token_streams(part)
+            streams.append(found)
+            owners.append(text_of + before)
+            before += len(part)
+        text_of = np.concatenate(owners)
+        model = cls([WordVectors.learn(np.concatenate(s), text_of, most_words) for s in zip(*streams)], None)
+        inputs = np.concatenate([model.inputs(part) for part in parts])
+        model.network = Network.train(inputs, texts.column("quality").to_numpy().astype(float))
         return model
 
 
@@ -170,11 +181,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_docs: int, max_chars:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= max_chars)
     # The sample's size is bounded, so sending it to all executors is safe.
     sample = texts.join(F.broadcast(bounded_sample(marks, most_docs)), "doc_id").limit(2 * most_docs)
-    rows = sample.toArrow().combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     marks = rows["quality"].to_numpy()
     if len(marks) < 10 or marks.min() == marks.max():
         return None
-    return QualityModel.learn(rows["text"].combine_chunks(), marks, most_words)
+    return QualityModel.learn(rows.combine_chunks().to_batches()[0], most_words)
 
 
 def score_quality(
