@@ -15,6 +15,7 @@ import os
 import struct
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.session import new_work_folder
+
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_END = "</w>"
 # Texts are worked on in pieces of this many rows, so that results of long texts don't pile up.
@@ -97,45 +100,50 @@ class Lexicon:
     def write(cls, path: str, entries: dict[bytes, bytes]) -> None:
         """Adds the words in byte order; a state that can get no more arcs is replaced by an equal one, if there is one."""
         words = sorted(entries)
-        states: dict[tuple, int] = {}
-        arcs: list[tuple] = []  # of each state: whether a word ends here, then (byte, next state) pairs
-        counts: list[int] = []  # of each state: how many words continue from it
+        # A state is written as 1 if a word ends there, else 0, then 256 * next state + byte for each arc.
+        states: dict[bytes, int] = {}
+        counts = array("q")  # of each state: how many words continue from it
 
-        def freeze(node: list) -> int:
-            key = (node[0], *node[1:])
+        def freeze(node: list[int]) -> int:
+            key = struct.pack(f"<{len(node)}q", *node)
             if key not in states:
-                states[key] = len(arcs)
-                arcs.append(key)
-                counts.append(int(node[0]) + sum(counts[state] for _, state in node[1:]))
+                states[key] = len(states)
+                counts.append(node[0] + sum(counts[arc >> 8] for arc in node[1:]))
             return states[key]
 
-        path_nodes: list[list] = [[False]]
+        path_nodes = [[0]]
         before = b""
         for word in [*words, b""]:
             shared = len(os.path.commonprefix([before, word]))
             while len(path_nodes) > shared + 1:
                 state = freeze(path_nodes.pop())
-                path_nodes[-1].append((before[len(path_nodes) - 1], state))
-            path_nodes += [[False] for _ in word[shared:]]
+                path_nodes[-1].append(256 * state + before[len(path_nodes) - 1])
+            path_nodes += [[0] for _ in word[shared:]]
             if word:
-                path_nodes[-1][0] = True
+                path_nodes[-1][0] = 1
             before = word
         root = freeze(path_nodes[0])
 
-        sections: dict[str, list[int]] = {"arcs": [], "target": [], "skipped": [], "final": [a[0] for a in arcs]}
-        for number, (final, *out) in enumerate(arcs):
-            passed = int(final)
-            for label, state in out:
-                sections["arcs"].append(256 * number + label)
-                sections["target"].append(state)
-                sections["skipped"].append(passed)
-                passed += counts[state]
-        sections["target"].append(root)
+        sizes = np.fromiter((len(key) // 8 for key in states), np.int64, len(states))
+        flat = np.frombuffer(b"".join(states), "<i8")
+        heads = np.cumsum(sizes) - sizes
+        arcs = np.ones(len(flat), bool)
+        arcs[heads] = False
+        # The words that are passed on the way to an arc: the one that ends at its state, and those of the arcs before.
+        passed = np.where(arcs, np.frombuffer(counts, np.int64)[flat >> 8], flat)
+        passed = np.cumsum(passed) - passed
+        passed -= np.repeat(passed[heads], sizes)
+        sections = {
+            "arcs": (256 * np.repeat(np.arange(len(sizes)), sizes) + (flat & 255))[arcs],
+            "target": np.append((flat >> 8)[arcs], root),
+            "skipped": passed[arcs],
+            "final": flat[heads],
+        }
         ids = [entries[word] for word in words]
         sections["offsets"] = np.cumsum([0, *map(len, ids)])
         with open(path, "wb") as file:
             file.write(np.array([*(len(sections[n]) for n in cls.SECTIONS), sum(map(len, ids))], np.int64).tobytes())
-            file.writelines(np.array(sections[name], kind).tobytes() for name, kind in cls.SECTIONS.items())
+            file.writelines(sections[name].astype(kind).tobytes() for name, kind in cls.SECTIONS.items())
             file.writelines(ids)
 
     def find(self, words: list[bytes]) -> list[bytes | None]:
@@ -248,14 +256,24 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def compile_lexicon(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, size: int, max_bytes: int) -> str:
-    """Build the lexicon of the ``size`` most frequent words and hand it to the executors; returns its file's name."""
-    counts = word_counts(docs, vocabulary).where(F.octet_length("word") <= max_bytes)
-    frequent = [row["word"].encode() for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    """Build the lexicon of up to ``size`` most frequent words and hand it to the executors; returns its file's name."""
+    # Words that occur once gain nothing from the lexicon.
+    path = new_work_folder(spark, "word-counts")
+    word_counts(docs, vocabulary).where((F.col("n") > 1) & (F.octet_length("word") <= max_bytes)).write.parquet(path)
+    counts = spark.read.parquet(path).withColumn("bin", F.floor(16 * F.log2("n")))
+    # At most 1,024 bins tell from which frequency on all words fit.
+    least, total = None, 0
+    for row in sorted(counts.groupBy("bin").count().collect(), reverse=True):
+        total += row["count"]
+        if total > size:
+            break
+        least = row["bin"]
+    frequent = counts.where(F.col("bin") >= F.lit(least)).select("word").toArrow()["word"]
     # Spark removes this folder with the application; until then it serves the file to new executors too.
     source = os.path.join(SparkFiles.getRootDirectory(), "lexicon-source")
     os.makedirs(source, exist_ok=True)
     name = f"lexicon-{uuid.uuid4().hex}"
-    Lexicon.write(os.path.join(source, name), {word: vocabulary.merge(word) for word in frequent})
+    Lexicon.write(os.path.join(source, name), {word: vocabulary.merge(word) for word in (w.as_py().encode() for w in frequent)})
     spark.sparkContext.addFile(os.path.join(source, name))
     return name
 
