@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtline.llm import (
     exact_dedup,
     languages,
+    licenses,
     line_dedup,
     mixing,
     near_dedup,
@@ -119,3 +120,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     labelled = docs.where(~held_out).select("doc_id", "text", "lang")
     found = languages.tell_languages(spark, docs.select("doc_id", "text"), labelled)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_share").alias("score"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licence of its strongest notice (null without one), how well that fits, and all notices."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    strongest = F.get("notices", F.lit(0))
+    return found.select(
+        "doc_id",
+        strongest["license"].alias("license"),
+        strongest["dice"].alias("score"),
+        F.size("notices").alias("n_notices"),
+        "notices",
+    )

@@ -57,6 +57,13 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hashes of spans of bytes, such as words; A-Z count as a-z."""
+    size = 1 << int(len(data)).bit_length()
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * _powers(BASE, size)[: len(data)])])
+    return mix((sums[stops] - sums[starts]) * _powers(INVERSE, size)[starts])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of all texts, and where each text's words begin (with the end as last item).
 
@@ -65,10 +72,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, ends = text_bytes(texts)
     starts, stops = word_spans(data, ends)
-    size = 1 << int(len(data)).bit_length()
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * _powers(BASE, size)[: len(data)])])
-    hashes = (sums[stops] - sums[starts]) * _powers(INVERSE, size)[starts]
-    return mix(hashes), np.searchsorted(starts, ends)
+    return span_hashes(data, starts, stops), np.searchsorted(starts, ends)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

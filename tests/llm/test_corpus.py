@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.llm import (
     exact_dedup,
     languages,
+    licenses,
     line_dedup,
     mixing,
     near_dedup,
@@ -188,3 +189,48 @@ def test_language_of_words_and_texts(spark, nothing):
     model = languages.LanguageModel.learn([t for _, t, _ in rows], [lang for *_, lang in rows])
     found, _ = model.label(pa.array([f"{text('aa', 7)} {text('bb', 8)} "]))
     assert found.argmax(1).tolist() == [0] * 40 + [1] * 40
+
+
+def test_license_notices(spark, texts, nothing):
+    mit = dict(licenses.TEMPLATES[-5:])["MIT"]
+    bsd = {name: wording for name, wording in licenses.TEMPLATES if name.startswith("BSD")}
+    cases = {
+        1: (None, []),
+        2: ("", []),
+        3: ("MIT", []),
+        4: (f"{prose(1, 500)}\nReleased under the MIT License.\n{prose(2, 500)}", ["MIT"]),
+        5: ("This work is licensed under the GNU\nGeneral Public License, version 3.", ["GPL-3.0"]),
+        6: ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        7: (f"{prose(3, 30)} {mit.replace(chr(34), chr(0x201C)).upper()} {prose(4, 9)}", ["MIT"]),
+        8: (bsd["BSD-2-Clause"], ["BSD-2-Clause"]),
+        9: (bsd["BSD-3-Clause"].replace("copyright holder", "owner"), ["BSD-3-Clause"]),
+        10: ("Licensed under the Apache License, Version 2.0. " * 3, ["Apache-2.0"] * 3),
+        11: ("Released under the moon, the play was licensed for a general public.", []),
+        12: (prose(5, 30_000), []),
+    }
+    table = spark.createDataFrame([(i, t, "x") for i, (t, _) in cases.items()], "doc_id long, text string, notices string")
+    got = {r.doc_id: r.notices for r in licenses.find_licenses(table).collect()}
+    assert {i: [n.license for n in found] for i, found in got.items()} == {i: names for i, (_, names) in cases.items()}
+    assert got[4][0].excerpt == "Released under the MIT License" and got[4][0].dice == 1
+    assert licenses.find_licenses(nothing).count() == 0
+
+
+def test_license_stretches_have_the_true_coefficient():
+    rng = random.Random(6)
+    template = " ".join(rng.choice("abcd") for _ in range(12))
+    index = licenses.TemplateIndex([("x", template)], 0.5)
+
+    def pairs(words: list[str]) -> Counter:
+        return Counter(zip(words, words[1:]))
+
+    for _ in range(200):
+        words = [rng.choice("abcdefg") for _ in range(rng.randrange(4, 40))]
+        width = min(12, len(words))
+        whole = pairs(template.split())
+        dice = [
+            2 * (pairs(words[i : i + width]) & whole).total() / (width - 1 + 11) for i in range(len(words) - width + 1)
+        ]
+        found, begins, *_ = licenses.word_pairs(*licenses.text_bytes(pa.array([" ".join(words)])))
+        matches = index.matches(*index.known(found[:-1]), len(words) - 1)
+        assert bool(matches) == (max(dice) >= 0.5)
+        assert all(m.dice == pytest.approx(dice[m.first]) for m in matches)
