@@ -26,9 +26,9 @@ PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else SPACE for b in range(25
 
 
 class Match(NamedTuple):
-    """A stretch of a text that resembles a template: pairs in common, coefficient, first word and end."""
+    """A stretch of a text that resembles a template: pairs in common less pairs without match, coefficient, first word and end."""
 
-    common: int
+    gain: float
     dice: float
     first: int
     end: int
@@ -85,7 +85,7 @@ class TemplateIndex:
         enough = 2 * shared >= self.least * (widths + self.sizes[fits]) - 1e-9
         found = [m for t, width in zip(fits[enough], widths[enough]) for m in self._stretches(places, rows, size, t, width)]
         taken, kept = np.zeros(size + 1, bool), []
-        for match in sorted(found, key=lambda m: (-m.common, -m.dice, m.first, m.license)):
+        for match in sorted(found, key=lambda m: (-m.gain, -m.dice, m.first, m.license)):
             if not taken[match.first : match.end].any():
                 taken[match.first : match.end] = True
                 kept.append(match)
@@ -110,7 +110,7 @@ class TemplateIndex:
             near = good[: np.searchsorted(good, good[0] + width, "right")]
             best = int(near[np.argmax(common[near])])
             hits, end = int(common[best]), best + int(width) + 1
-            yield Match(hits, 2 * hits / total, best, end, self.licenses[template])
+            yield Match(2 * hits - total / 2, 2 * hits / total, best, end, self.licenses[template])
             good = good[np.searchsorted(good, end) :]
 
 
@@ -121,8 +121,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``templates`` has pairs of a licence and its wording, of two words at least;
     a notice is a stretch with a Dice coefficient of ``least`` or more.  Returns
     one row per row of ``docs``: doc_id and notices, an array of license, dice
-    and excerpt (the words of the text), strongest first, which is by the
-    number of word pairs in common.  Texts that are null, empty or without a
+    and excerpt (the words of the text), strongest first: the one with
+    most word pairs in common, less half of all others.  Texts that are null, empty or without a
     notice have an empty array.  An empty table gives an empty result.
     """
     index = TemplateIndex(templates, least)
