@@ -238,7 +238,10 @@ def event_points(
     """
     shared_checkpoint_root(slam_points.sparkSession)
     matches = event_matches(slam_matches, slam_points, tour_matches, tours, seasons, slams).checkpoint(eager=True)
-    small = matches.count() <= BROADCAST_MATCH_ROWS
+    rows, first_id, last_id = matches.agg(F.count("*"), F.min("match_id"), F.max("match_id")).first()
+    small = rows <= BROADCAST_MATCH_ROWS
+    # Ids begin with season and slam, so this range lets the scan skip the points of other events.
+    slam_points = slam_points.where(F.col("match_id").between(F.lit(first_id), F.lit(last_id)))
     points = slam_point_log(slam_points).select("match_id", *[name for name, _ in EVENT_POINT_COLUMNS])
     with_points = points.join(F.broadcast(matches) if small else matches, "match_id", "inner")
     logged_ids = slam_points.select("match_id").distinct()

@@ -333,7 +333,7 @@ def live_serve_rates_stream(spark: SparkSession, folder: str) -> DataFrame:
 def live_scoreboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "live_scoreboard")
     live.live_scoreboard(_stream_of(spark, folder, "slam_points"), f"{work}/table", f"{work}/checkpoint")
-    return keyed_table.read_table(spark, f"{work}/table").select(
+    return keyed_table.read_table(spark, f"{work}/table", ["match_id"]).select(
         "match_id", "rows_seen", "current_set", "p1_points_won", "p2_points_won"
     )
 
@@ -341,7 +341,7 @@ def live_scoreboard_stream(spark: SparkSession, folder: str) -> DataFrame:
 def label_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "label_upserts")
     live.label_upserts(_stream_of(spark, folder, "match_winners"), f"{work}/table", f"{work}/checkpoint")
-    return keyed_table.read_table(spark, f"{work}/table").select("match_id", "winner", "line_no")
+    return keyed_table.read_table(spark, f"{work}/table", ["match_id"]).select("match_id", "winner", "line_no")
 
 
 def point_feed_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:

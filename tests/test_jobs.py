@@ -72,7 +72,7 @@ def test_label_merge_twice_gives_the_same_table(spark, sf0001, tmp_path):
         F.min_by("winner", "line_no").alias("winner"), F.min("line_no").alias("line_no")
     )
     stale = first_lines.withColumn("winner", F.when(F.col("line_no") % 2 == 1, 0).otherwise(F.col("winner")).cast("int"))
-    keyed_table.write_table(stale.where(F.col("line_no") % 3 != 0), path, ["match_id"])
+    keyed_table.write_table(stale.where(F.col("line_no") % 3 != 0), path)
     once = spark_rows(jobs.label_table_merge(winners, path))
     twice = spark_rows(jobs.label_table_merge(winners, path))
     assert_same_rows(twice, once)

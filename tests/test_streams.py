@@ -56,7 +56,7 @@ def test_scoreboard_resumes_after_restart_without_double_counting(spark, sf0001,
     files[2].rename(folder / files[2].name)
     live.live_scoreboard(live.file_stream(spark, str(folder), schema), table, ckpt)
     live.live_scoreboard(live.file_stream(spark, str(folder), schema), table, ckpt)
-    got = keyed_table.read_table(spark, table).select("match_id", "rows_seen", "current_set", "p1_points_won", "p2_points_won")
+    got = keyed_table.read_table(spark, table, ["match_id"]).select("match_id", "rows_seen", "current_set", "p1_points_won", "p2_points_won")
     points = read_table(spark, sf0001, "slam_points")
     expected = live.scoreboard_stream(points)
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -78,7 +78,7 @@ def test_label_upserts_keep_the_latest_line_in_any_order(spark, sf0001, tmp_path
     schema = read_table(spark, sf0001, "match_winners").schema
     table = str(tmp_path / "table")
     live.label_upserts(live.file_stream(spark, str(folder), schema, max_files_per_trigger=1), table, str(tmp_path / "ckpt"))
-    got = keyed_table.read_table(spark, table).select("match_id", "winner", "line_no")
+    got = keyed_table.read_table(spark, table, ["match_id"]).select("match_id", "winner", "line_no")
     expected = live.latest_label_stream(read_table(spark, sf0001, "match_winners"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
