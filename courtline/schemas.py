@@ -85,6 +85,22 @@ TOUR_SOURCE = [
     ("source_file", "string"),
 ]
 
+# Slam match lists, tournament tiers and labels, in landed order, with their types.
+SLAM_MATCH_SOURCE = [
+    ("match_id", "string"),
+    ("year", "int"),
+    ("slam", "string"),
+    ("match_num", "string"),
+    ("player1", "string"),
+    ("player2", "string"),
+    ("status", "string"),
+    ("winner", "int"),
+    ("court_name", "string"),
+    ("source_file", "string"),
+]
+TIER_SOURCE = [("event", "string"), ("points", "bigint")]
+LABEL_SOURCE = [("match_id", "string"), ("winner", "int")]
+
 # Point columns carried into the event table, with their cleaned types.
 EVENT_POINT_COLUMNS = [
     ("ElapsedTime", "string"),
