@@ -16,6 +16,7 @@ from courtline.ml import win_model
 from courtline.operators import features, point_stats, quality, ratings, slams, tour, tour_stats
 from courtline.plans import jobs, keyed_table
 from courtline.session import new_work_folder, shared_checkpoint_root
+from courtline.sources import csv_landing, event_files
 from courtline.sources.tables import TennisTables, read_table
 from courtline.streaming import live
 
@@ -271,10 +272,15 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def win_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the network on the default feature rows, save it, and return every row scored."""
-    report = win_model.train(_default_features(spark, folder), model_path=new_work_folder(spark, "win_model"))
-    return report.scored
+def win_model_training(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train the network on the default feature rows, save it with its report, and return every row scored."""
+    path = model_path or new_work_folder(spark, "win_model")
+    return win_model.train(_default_features(spark, folder), model_path=path).scored
+
+
+def score_matches(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Score the default feature rows with a model saved before."""
+    return win_model.score(model_path, _default_features(spark, folder))
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +327,21 @@ def raw_files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.raw_files_to_features(spark, folder, new_work_folder(spark, "raw_files_to_features"))
 
 
+def tour_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Here ``folder`` holds raw tour season files."""
+    return csv_landing.land_tour_csv(spark, folder)
+
+
+def slam_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Here ``folder`` holds raw slam point files."""
+    return csv_landing.land_point_csv(spark, folder)
+
+
+def event_parquet_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Here ``folder`` holds one Parquet file per event."""
+    return event_files.event_parquet_union(spark, folder)
+
+
 # --- streams ------------------------------------------------------------------------
 
 
@@ -372,7 +393,12 @@ def tour_results_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/results").select(*tour.TOUR_RESULT_COLUMNS)
 
 
-def label_table_merge_job(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+def event_refresh(spark: SparkSession, folder: str, table_path: str, tour_name: str, season: int, slam: str) -> DataFrame:
+    """Rebuild one event in the written event table at ``table_path``."""
+    return jobs.event_refresh(_tables(spark, folder), table_path, tour_name, season, slam)
+
+
+def label_table_merge(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     """Merge the folder's label file into the label table at ``table_path``."""
     return jobs.label_table_merge(_tables(spark, folder).match_winners, table_path)
 

@@ -1,19 +1,39 @@
-"""The command-line runner lists every (spark, folder) job and runs one."""
+"""The command-line runner lists every job over a folder and runs one."""
 
 from __future__ import annotations
 
+import pytest
+
 from courtline import __main__ as cli
-from courtline.plans import catalog
+from courtline.plans import catalog, jobs
+from courtline.sources.tables import read_table
 
 
 def test_lists_every_folder_job():
     names = cli.job_names()
     assert "match_features" in names and "tiebreak_records" in names
     assert all(callable(getattr(catalog, n)) for n in names)
-    assert "label_table_merge_job" not in names
 
 
 def test_runs_a_job_into_a_new_folder(spark, sf0001, tmp_path):
     out = tmp_path / "serve"
     cli.main(["serve_win_rates", sf0001, str(out)])
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_job_parameters():
+    given = ["table_path=/t=1", "tour_name=atp", "season=2019", "slam=usopen"]
+    assert cli.job_options("event_refresh", given) == {"table_path": "/t=1", "tour_name": "atp", "season": 2019, "slam": "usopen"}
+    assert cli.job_options("win_model_training", []) == {}
+    for job, settings in (("score_matches", []), ("match_features", ["x=1"]), ("event_refresh", [*given[:2], "season=x", "slam=a"])):
+        with pytest.raises(ValueError):
+            cli.job_options(job, settings)
+
+
+def test_merges_labels_into_a_table(spark, sf0001, tmp_path):
+    table, out = str(tmp_path / "labels"), str(tmp_path / "out")
+    jobs.write_label_table(spark.createDataFrame([("only here", 1, 5)], "match_id string, winner int, line_no long"), table)
+    cli.main(["label_table_merge", sf0001, out, "--set", f"table_path={table}"])
+    merged = spark.read.parquet(out)
+    assert merged.where("match_id = 'only here'").count() == 1
+    assert merged.count() == read_table(spark, sf0001, "match_winners").select("match_id").distinct().count() + 1
