@@ -114,7 +114,7 @@ def _file_event(df: DataFrame) -> DataFrame:
 
 def _counted_serves(slam_points: DataFrame) -> DataFrame:
     mph = codes.serve_mph("Speed_MPH", "Speed_KMH")
-    return slam_points.select("source_file", "PointServer", mph.alias("serve_mph")).where(
+    return slam_points.select("match_id", "source_file", "PointServer", mph.alias("serve_mph")).where(
         F.col("PointServer").isin(1, 2) & (F.col("serve_mph") > 0)
     )
 
@@ -138,6 +138,37 @@ def serve_speed_by_event(slam_points: DataFrame) -> DataFrame:
     )
 
 
+def serve_speed_trend(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame:
+    """Each player's mean first-serve speed by season, beside the mean of the events that they served in.
+
+    The second mean tells a player's form from the speed of courts and radars.
+    Players are told apart by tour and abbreviated name; repeated point rows
+    count once.
+    """
+    event = ["tour", "season", "slam"]
+    matches = slams.slam_draw_matches(slam_matches).dropDuplicates(["match_id"])
+    per_server = (
+        _counted_serves(slam_points.where(_serve() == 1).distinct())
+        .groupBy("match_id", "PointServer")
+        .agg(F.count("*").alias("n"), F.sum("serve_mph").alias("total"))
+        .join(matches, "match_id")
+    )
+    event_means = per_server.groupBy(*event).agg((F.sum("total") / F.sum("n")).alias("event_mean"))
+    name = F.when(F.col("PointServer") == 1, F.col("player1")).otherwise(F.col("player2"))
+    player = codes.name_key(F.regexp_replace(F.trim(name), " +", " "))
+    return (
+        per_server.join(event_means, event)
+        .withColumn("player_key", player)
+        .where("player_key is not null")
+        .groupBy("tour", "player_key", "season")
+        .agg(
+            F.sum("n").alias("first_serves"),
+            (F.sum("total") / F.sum("n")).alias("avg_mph"),
+            (F.sum(F.col("n") * F.col("event_mean")) / F.sum("n")).alias("event_mph"),
+        )
+    )
+
+
 def approx_serve_speed_quantiles(slam_points: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile serve speed per slam event.
 

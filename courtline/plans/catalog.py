@@ -194,6 +194,11 @@ def serve_speed_by_event(spark: SparkSession, folder: str) -> DataFrame:
     return point_stats.serve_speed_by_event(_tables(spark, folder).slam_points)
 
 
+def serve_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return point_stats.serve_speed_trend(t.slam_points, t.slam_matches)
+
+
 def approx_serve_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return point_stats.approx_serve_speed_quantiles(_tables(spark, folder).slam_points)
 

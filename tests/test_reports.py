@@ -42,3 +42,25 @@ def test_tour_validation_writes_clean_and_quarantine(spark, tmp_path):
     assert held == {"b": "bad_date", "c": "bad_file"}
     counts = quality.outcome_counts(spark.read.parquet(path))
     assert counts.agg(F.sum("row_count")).first()[0] == 3
+
+
+def test_serve_speed_trend_counts_repeats_once_and_joins_name_forms(spark):
+    # Made-up matches: the same player under two forms of the name, at two events.
+    matches = spark.createDataFrame(
+        [("2019-usopen-1101", 2019, "usopen", "Ana  Bell", "Cy Dorn", 1), ("2019-wimbledon-1101", 2019, "wimbledon", None, "A. Bell ", 1)],
+        "match_id string, year int, slam string, player1 string, player2 string, winner int",
+    )
+    points = spark.createDataFrame(
+        [
+            ("2019-usopen-1101", 1, 1, 100, "1"),
+            ("2019-usopen-1101", 1, 1, 100, "1"),
+            ("2019-usopen-1101", 2, 1, 120, "2"),
+            ("2019-usopen-1101", 1, 2, 50, "3"),
+            ("2019-wimbledon-1101", 2, 1, 110, "1"),
+            ("2019-wimbledon-1101", 1, 1, 90, "2"),
+            ("2019-wimbledon-1101", 1, 1, 0, "3"),
+        ],
+        "match_id string, PointServer int, ServeNumber int, Speed_MPH long, PointNumber string",
+    ).withColumns({"ServeIndicator": F.lit(None).cast("int"), "Speed_KMH": F.lit(None).cast("long"), "source_file": F.lit("f")})
+    got = {tuple(r) for r in point_stats.serve_speed_trend(points, matches).collect()}
+    assert got == {("atp", "A Bell", 2019, 2, 105.0, 105.0), ("atp", "C Dorn", 2019, 1, 120.0, 110.0)}
