@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from courtline.operators import slams
 from courtline.plans import catalog
+from courtline.sources.tables import TennisTables
 
 CORE = [
     "tour_results",
@@ -60,3 +62,13 @@ def test_tour_report_reads_only_needed_columns(spark, sf0001):
     scans = scanned_columns(catalog.head_to_head(spark, sf0001))
     cleaned = [{c.split("#")[0] for c in cols} for cols in scans]
     assert cleaned == [{"winner_id", "loser_id", "source_file"}]
+
+
+def test_one_event_reads_only_its_range_of_match_ids(spark, sf0001):
+    t = TennisTables.load(spark, sf0001)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan_text(slams.event_points(t.slam_matches, t.slam_points, t.tour_matches, ["atp"], [2019], ["wimbledon"]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(match_id,2019-wimbledon-" in text and "LessThanOrEqual(match_id,2019-wimbledon-" in text
