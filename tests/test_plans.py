@@ -64,8 +64,8 @@ def test_tour_report_reads_only_needed_columns(spark, sf0001):
     assert cleaned == [{"winner_id", "loser_id", "source_file"}]
 
 
-def test_one_event_reads_only_its_range_of_match_ids(spark, sf0001):
-    t = TennisTables.load(spark, sf0001)
+def test_one_event_reads_only_its_range_of_match_ids(spark, sf001):
+    t = TennisTables.load(spark, sf001)
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
         text = plan_text(slams.event_points(t.slam_matches, t.slam_points, t.tour_matches, ["atp"], [2019], ["wimbledon"]))
