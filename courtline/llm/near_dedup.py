@@ -7,11 +7,13 @@ that share a band of registers are candidates; the counts of larger, smaller
 and equal registers give a likelihood for their similarity, which rules most
 false candidates out; and the rest are compared on their full sets.
 
-Large groups of copies cost no more than their size.  Equal sets are reduced
-to one row first.  In every bucket of a band, all members are compared with two
-centres only: the member that shares most buckets with others, which is the text
-that the others are edits of, and a random one.  As similar texts share many
-buckets, each text meets many random ones of its own kind.
+Large groups of copies are linked at a cost that follows their size.  Equal sets
+are reduced to one row first.  In every bucket of a band, all members are first
+compared with two centres: the member that shares most buckets with others, which
+is the text that the others are edits of, and a random one.  As similar texts share
+many buckets, each text meets many random ones of its own kind.  Only members that
+are still in different groups then are compared with each other, all of them, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ REGISTERS, BANDS = 128, 32
 RATIO, RATE = 1.02, 20.0
 # Up to so many ids (about 100 MB) are sent to all executors.
 BROADCAST_NODES = 6_000_000
+# Up to so many shingles are compared with as many others in one block; each set counts as 1,000 more.
+BLOCK_SHINGLES = 1_000_000
 FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
 
@@ -89,8 +94,9 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 def _bucket_pairs(sets: DataFrame, folder: str) -> DataFrame:
     """node and centre: each set with the two centres of every bucket that it shares with others."""
     spark, width = sets.sparkSession, 2 * REGISTERS // BANDS
-    band = sets.select("node", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    buckets = band.select("node", F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width}))").alias("bucket"))
+    band = sets.select("node", "n_shingles", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    key = F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width}))").alias("bucket")
+    buckets = band.select("node", "n_shingles", "band", key)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     members = spark.read.parquet(f"{folder}/buckets")
@@ -130,6 +136,16 @@ def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.select(columns).mapInArrow(estimate, "node long, centre long")
 
 
+def _texts(nodes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """node and text of the given nodes."""
+    nodes.distinct().write.parquet(f"{folder}/nodes")
+    nodes = docs.sparkSession.read.parquet(f"{folder}/nodes")
+    if nodes.count() <= BROADCAST_NODES:  # then the texts of all others need not be shuffled
+        nodes = F.broadcast(nodes)
+    docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi").write.parquet(f"{folder}/texts")
+    return docs.sparkSession.read.parquet(f"{folder}/texts")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -142,13 +158,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, folde
                     linked.append(100 * common >= percent * (len(a) + len(b) - common))
                 yield piece.select(["node", "centre"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs.select("node").union(pairs.select("centre")).distinct().write.parquet(f"{folder}/nodes")
-    nodes = docs.sparkSession.read.parquet(f"{folder}/nodes")
-    if nodes.count() <= BROADCAST_NODES:  # then the texts of all others need not be shuffled
-        nodes = F.broadcast(nodes)
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
-    texts.write.parquet(f"{folder}/texts")
-    texts = docs.sparkSession.read.parquet(f"{folder}/texts")
+    texts = _texts(pairs.select("node").union(pairs.select("centre")), docs, folder)
     centres = texts.select(F.col("node").alias("centre"), F.col("text").alias("c_text"))
     both = pairs.join(texts, "node").join(centres, "centre").select("node", "centre", "text", "c_text")
     return both.mapInArrow(compare, "node long, centre long")
@@ -183,6 +193,116 @@ def connected(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deals the members of each bucket into blocks where all pairs of different components meet.
+
+    ``members`` has bucket, node, component and n_shingles.  One side of such a
+    pair is always outside the bucket's largest component.  So the members
+    outside are dealt into rows and all members into columns, and each row meets
+    each column in one block; ``outer`` and ``inner`` tell on which side a member
+    is there.  Buckets with one component are left out.
+    """
+    weight = F.sum(F.col("n_shingles") + 1000).alias("weight")
+    components = members.groupBy("bucket", "component").agg(weight)
+    buckets = components.groupBy("bucket").agg(
+        F.sum("weight").alias("total"), F.max(F.struct("weight", F.col("component").alias("largest"))).alias("most")
+    )
+    buckets = buckets.where("total > most.weight").select(
+        "bucket",
+        "most.largest",
+        F.expr(f"cast(ceil((total - most.weight) / {BLOCK_SHINGLES}) as long)").alias("rows"),
+        F.expr(f"cast(ceil(total / {BLOCK_SHINGLES}) as long)").alias("columns"),
+    )
+    places = F.expr(
+        """array_distinct(concat(
+            transform(sequence(0L, rows - 1), r -> struct(r as row, own_column as column)),
+            if(outside, transform(sequence(0L, columns - 1), c -> struct(own_row as row, c as column)), array())))"""
+    )
+    dealt = (
+        members.join(buckets, "bucket")
+        .withColumn("outside", F.expr("component != largest"))
+        .withColumn("own_row", F.expr("pmod(xxhash64(node, 0), rows)"))
+        .withColumn("own_column", F.expr("pmod(xxhash64(node, 1), columns)"))
+        .withColumn("place", F.explode(places))
+    )
+    return dealt.select(
+        *members.columns,
+        "place.row",
+        "place.column",
+        F.expr("outside and place.row = own_row").alias("outer"),
+        F.expr("place.column = own_column").alias("inner"),
+    )
+
+
+def _sides(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a block's outer and inner members, and the components of all."""
+    outer, inner = (np.flatnonzero(block[side].to_numpy()) for side in ("outer", "inner"))
+    return outer, inner, block["component"].to_numpy().copy()
+
+
+def _remaining_links(sets: DataFrame, roots: DataFrame, docs: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """node and centre: verified links between the components that ``roots`` leaves in the same bucket."""
+    spark, similarity = docs.sparkSession, percent / 100
+
+    def screen(block: pa.Table) -> pa.Table:
+        """The members that may be similar to one of another component."""
+        outer, inner, component = _sides(block)
+        registers = np.frombuffer(b"".join(block["registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+        bands = registers.view(f"<u{2 * REGISTERS // BANDS}")
+        sizes, band = block["n_shingles"].to_numpy().astype(float), block["band"][0].as_py()
+        likely, step = np.zeros(len(block), bool), max(1, (1 << 16) // len(inner)) if len(inner) else 1
+        for start in range(0, len(outer), step):
+            rows = outer[start : start + step, None]
+            fits = np.minimum(sizes[rows], sizes[inner]) >= similarity * np.maximum(sizes[rows], sizes[inner]) - 1e-6
+            row, column = np.nonzero(fits & (component[rows] != component[inner]))
+            a, b = rows[row, 0], inner[column]
+            unknown = ~(likely[a] & likely[b])
+            a, b = a[unknown], b[unknown]
+            # A pair that shares several buckets is looked at in the first one.
+            first = (bands[a] == bands[b]).argmax(1) == band
+            a, b = a[first], b[first]
+            if len(a):
+                near = may_reach(registers[a], registers[b], sizes[a], sizes[b], similarity)
+                likely[a[near]] = likely[b[near]] = True
+        return block.select(["bucket", "node", "component", "n_shingles"]).filter(pa.array(likely))
+
+    def compare(block: pa.Table) -> pa.Table:
+        """Links that join all components with similar members, one for each two that they join."""
+        outer, inner, component = _sides(block)
+        nodes, links = block["node"].to_numpy(), []
+        found = shingle_sets(pc.cast(block["text"], pa.string()).combine_chunks(), words)
+        sizes = np.array([len(s) for s in found])
+        known, places = np.unique(np.concatenate(found), return_inverse=True)
+        places, ends = places.astype(np.int32), np.cumsum(sizes)
+        for a in outer.tolist():
+            if (component[inner] == component[a]).all():
+                continue
+            own = np.zeros(len(known), bool)
+            own[places[ends[a] - sizes[a] : ends[a]]] = True
+            sums = np.concatenate([[0], np.cumsum(own[places], dtype=np.int32)])
+            common = (sums[ends] - sums[ends - sizes])[inner]
+            similar = (common > 0) & (100 * common >= percent * (sizes[a] + sizes[inner] - common))
+            others = inner[similar & (component[inner] != component[a])]
+            joined, first = np.unique(component[others], return_index=True)
+            links += [(nodes[a], nodes[b]) for b in others[first]]
+            component[np.isin(component, joined)] = component[a]
+        node, centre = zip(*links) if links else ((), ())
+        return pa.table({"node": pa.array(node, pa.int64()), "centre": pa.array(centre, pa.int64())})
+
+    def placed(members: DataFrame) -> DataFrame:
+        return members.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+
+    members = placed(spark.read.parquet(f"{folder}/buckets").select("bucket", "band", "node", "n_shingles"))
+    blocks = _in_blocks(members).join(sets.select("node", "registers"), "node")
+    near = blocks.groupBy("bucket", "row", "column").applyInArrow(
+        screen, "bucket long, node long, component long, n_shingles long"
+    )
+    near.distinct().write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    blocks = _in_blocks(near).join(_texts(near.select("node"), docs, f"{folder}/rest"), "node")
+    return blocks.groupBy("bucket", "row", "column").applyInArrow(compare, "node long, centre long")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are near copies, directly or through others.
 
@@ -208,6 +328,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     _likely(_bucket_pairs(sets, folder), sets, percent / 100).distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     roots = connected(spark, _verified(pairs, docs, words, percent, folder), folder)
+    links = _remaining_links(sets, roots, docs, words, percent, folder)
+    roots = connected(spark, roots.select("node", F.col("root").alias("centre")).union(links), f"{folder}/rest")
     classes = sets.select("set_key", "node").join(roots, "node", "left")
     classes = classes.select("set_key", F.coalesce("root", "node").alias("component"))
     component = F.coalesce("component", "doc_id")

@@ -87,7 +87,9 @@ def test_frequent_lines(spark, docs, texts, nothing):
     assert line_dedup.drop_frequent_lines(spark, nothing).count() == 0
 
 
-def test_near_copies(spark, docs, texts, nothing):
+def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Each text's number of two-word shingles, group and whether it stays, from comparing all pairs."""
+
     def shingles(text: str | None) -> frozenset:
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return frozenset(zip(found, found[1:])) if len(found) > 1 else frozenset(map(tuple, [found] if found else []))
@@ -99,13 +101,36 @@ def test_near_copies(spark, docs, texts, nothing):
             if j < i and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if r == high else r for k, r in root.items()}
+    return {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
+
+
+def test_near_copies(spark, docs, texts, nothing):
     got = {r.doc_id: r for r in near_dedup.near_duplicates(spark, docs, words=2).collect()}
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
-        i: (len(sets[i]), root[i], root[i] == i) for i in texts
-    }
+    assert len(got) == len(texts)
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == near_groups(texts)
     assert near_dedup.near_duplicates(spark, nothing).count() == 0
 
 
+def edited_copies(seed: int, copies: int, edits: int) -> dict[int, str]:
+    """Made-up texts that differ from a common one in some words, so that few pairs reach 80 %."""
+    rng, base = random.Random(seed), prose(seed, 200).split()
+    found = {}
+    for i in range(copies):
+        words = list(base)
+        for at in rng.sample(range(200), edits):
+            words[at] = f"edit{rng.randrange(10**9)}"
+        found[i] = " ".join(words)
+    return found
+
+
+def test_rare_links_in_a_large_family_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 200_000)  # so that buckets are split
+    texts = edited_copies(seed=1, copies=400, edits=7)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = near_dedup.near_duplicates(spark, table, words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(texts)
+
+
 def test_mix_meets_the_budgets(spark, docs, nothing):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     plan = mixing.mixing_plan(spark, sized)
