@@ -1,15 +1,16 @@
 """Finds the licence notices in texts by comparing them with templates.
 
 Texts and templates are reduced to their words: letters and digits, without
-case or punctuation.  Every stretch of a text that is as long as a template is
-compared with it by the Dice coefficient of their word pairs, twice the common
-pairs divided by all pairs.  So notices are found inside longer texts, wrapped
-over lines or slightly changed.  Templates that are too long for a text, or
-share too few pairs with all of it, are ruled out before.
+case or punctuation.  Stretches of a text, of every length that can reach the
+limit, are compared with a template by the Dice coefficient of their word pairs,
+twice the common pairs divided by all pairs.  So notices are found inside longer
+texts, wrapped over lines, shortened or slightly changed.  Templates that share
+too few pairs with all of a text are ruled out before.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -77,41 +78,65 @@ class TemplateIndex:
 
     def matches(self, places: np.ndarray, rows: np.ndarray, size: int) -> list[Match]:
         """The notices in a text of ``size`` pairs, strongest first; none overlaps a stronger one."""
-        # The coefficient can't reach the limit if one side is this much smaller.
-        fits = np.flatnonzero(size * (2 - self.least) >= self.least * self.sizes)
         present, times = np.unique(rows, return_counts=True)
-        shared = np.minimum(times[:, None], self.counts[np.ix_(present, fits)]).sum(0)
-        widths = np.minimum(self.sizes[fits], size)
-        enough = 2 * shared >= self.least * (widths + self.sizes[fits]) - 1e-9
-        found = [m for t, width in zip(fits[enough], widths[enough]) for m in self._stretches(places, rows, size, t, width)]
+        shared = np.minimum(times[:, None], self.counts[present]).sum(0)
+        # A stretch has at least as many pairs as it shares, so fewer common ones can't reach the limit.
+        fewest = self.least * self.sizes / (2 - self.least) - 1e-9
+        queue = []
+        for template in np.flatnonzero(shared >= fewest).tolist():
+            stretches = Stretches(self, template, places, rows)
+            for start in stretches.starts(fewest[template]).tolist():
+                if match := stretches.best(start, size + 1):
+                    queue.append((-match.gain, -match.dice, match.first, match.license, template, start, match, stretches))
+        heapq.heapify(queue)
         taken, kept = np.zeros(size + 1, bool), []
-        for match in sorted(found, key=lambda m: (-m.gain, -m.dice, m.first, m.license)):
-            if not taken[match.first : match.end].any():
+        while queue:
+            *_, template, start, match, stretches = heapq.heappop(queue)
+            held = np.flatnonzero(taken[match.first : match.end])
+            if not len(held):
                 taken[match.first : match.end] = True
                 kept.append(match)
+            elif held[0] and (match := stretches.best(start, match.first + int(held[0]))):
+                # What lies before the stronger notice may still be one.
+                heapq.heappush(queue, (-match.gain, -match.dice, match.first, match.license, template, start, match, stretches))
         return kept
 
-    def _stretches(self, places: np.ndarray, rows: np.ndarray, size: int, template: int, width: int) -> Iterator[Match]:
-        """The best stretches of ``width`` pairs for one template, from left to right."""
-        counts = self.counts[:, template]
+
+class Stretches:
+    """The stretches of a text that begin and end with a word pair of one template."""
+
+    def __init__(self, index: TemplateIndex, template: int, places: np.ndarray, rows: np.ndarray):
+        self.license, self.least, self.size = index.licenses[template], index.least, int(index.sizes[template])
+        self.longest = self.size * (2 - self.least) / self.least + 1e-9
+        counts = index.counts[:, template]
         own = np.flatnonzero(counts[rows])
-        own = own[np.argsort(rows[own], kind="stable")]
-        place, row = places[own], rows[own]
+        by_row = own[np.argsort(rows[own], kind="stable")]
+        place, row = places[by_row], rows[by_row]
         # A pair counts only as often as the template has it, so not where that many equal ones precede it in the stretch.
-        back = np.arange(len(own)) - counts[row]
+        back = np.arange(len(by_row)) - counts[row]
         before = np.where((back >= 0) & (row[back] == row), place[back], -1)
-        low, high = np.maximum(before, place - width) + 1, np.minimum(place, size - width)
-        low, high = np.maximum(low, 0)[low <= high], high[low <= high]
-        length = size - width + 2
-        common = np.cumsum(np.bincount(low, minlength=length) - np.bincount(high + 1, minlength=length))
-        total = int(width + self.sizes[template])
-        good = np.flatnonzero(2 * common >= self.least * total - 1e-9)
-        while len(good):
-            near = good[: np.searchsorted(good, good[0] + width, "right")]
-            best = int(near[np.argmax(common[near])])
-            hits, end = int(common[best]), best + int(width) + 1
-            yield Match(2 * hits - total / 2, 2 * hits / total, best, end, self.licenses[template])
-            good = good[np.searchsorted(good, end) :]
+        order = np.argsort(place)
+        self.places, self.before = place[order], before[order]
+
+    def starts(self, fewest: float) -> np.ndarray:
+        """Where in ``places`` a stretch with at least ``fewest`` common pairs can begin."""
+        ends = np.searchsorted(self.places, self.places + self.longest, "left")
+        return np.flatnonzero(ends - np.arange(len(ends)) >= fewest)
+
+    def best(self, start: int, end: int) -> Match | None:
+        """The strongest stretch from the given start whose words lie before ``end``, if one reaches the limit."""
+        first = int(self.places[start])
+        stop = int(np.searchsorted(self.places, min(first + self.longest, end - 1), "left"))
+        if stop <= start:
+            return None
+        common = np.cumsum(self.before[start:stop] < first)
+        total = self.places[start:stop] - first + 1 + self.size
+        gain = np.where(2 * common >= self.least * total - 1e-9, 2 * common - total / 2, -np.inf)
+        last = int(np.argmax(gain))
+        if gain[last] == -np.inf:
+            return None
+        dice = 2 * int(common[last]) / int(total[last])
+        return Match(float(gain[last]), dice, first, int(self.places[start + last]) + 2, self.license)
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -218,6 +218,7 @@ def test_language_of_words_and_texts(spark, nothing):
 
 def test_license_notices(spark, texts, nothing):
     mit = dict(licenses.TEMPLATES[-5:])["MIT"]
+    short = mit[: mit.index("IN NO EVENT")]  # without the last sentence
     bsd = {name: wording for name, wording in licenses.TEMPLATES if name.startswith("BSD")}
     cases = {
         1: (None, []),
@@ -232,6 +233,8 @@ def test_license_notices(spark, texts, nothing):
         10: ("Licensed under the Apache License, Version 2.0. " * 3, ["Apache-2.0"] * 3),
         11: ("Released under the moon, the play was licensed for a general public.", []),
         12: (prose(5, 30_000), []),
+        13: (f"{prose(6, 400)} {short} {prose(7, 400)}", ["MIT"]),
+        14: (f"{bsd['BSD-2-Clause']} {short} {prose(8, 400)}", ["BSD-2-Clause", "MIT"]),
     }
     table = spark.createDataFrame([(i, t, "x") for i, (t, _) in cases.items()], "doc_id long, text string, notices string")
     got = {r.doc_id: r.notices for r in licenses.find_licenses(table).collect()}
@@ -248,14 +251,19 @@ def test_license_stretches_have_the_true_coefficient():
     def pairs(words: list[str]) -> Counter:
         return Counter(zip(words, words[1:]))
 
+    whole = pairs(template.split())
     for _ in range(200):
         words = [rng.choice("abcdefg") for _ in range(rng.randrange(4, 40))]
-        width = min(12, len(words))
-        whole = pairs(template.split())
-        dice = [
-            2 * (pairs(words[i : i + width]) & whole).total() / (width - 1 + 11) for i in range(len(words) - width + 1)
-        ]
+        dice, free, expected = {}, set(range(len(words))), []
+        for i in range(len(words)):
+            for j in range(i + 2, len(words) + 1):
+                common = (pairs(words[i:j]) & whole).total()
+                if 2 * common >= 0.5 * (total := j - i - 1 + 11):
+                    dice[i, j] = 2 * common / total, 2 * common - total / 2
+        while left := [(-gain, -d, i, j) for (i, j), (d, gain) in dice.items() if free.issuperset(range(i, j))]:
+            *_, i, j = min(left)
+            free -= set(range(i, j))
+            expected.append((i, j, pytest.approx(dice[i, j][0])))
         found, begins, *_ = licenses.word_pairs(*licenses.text_bytes(pa.array([" ".join(words)])))
         matches = index.matches(*index.known(found[:-1]), len(words) - 1)
-        assert bool(matches) == (max(dice) >= 0.5)
-        assert all(m.dice == pytest.approx(dice[m.first]) for m in matches)
+        assert [(m.first, m.end, m.dice) for m in matches] == expected
