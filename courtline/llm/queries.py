@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from courtline.llm import (
     exact_dedup,
+    filter_audit,
     languages,
     licenses,
     line_dedup,
     mixing,
     near_dedup,
     quality,
+    token_counts,
     tokens,
     url_filter,
     vector_search,
 )
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, table_path
 
 
 def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +83,23 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = N
     )
 
 
+def token_totals(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, most_tokens: int = 2048) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it has more than ``most_tokens``.
+
+    The vocabulary lies in ``tokenizer_folder``, by default the folder that
+    TOKENIZER_DIR names.
+    """
+    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = read_table(spark, folder, "documents").select("doc_id", n_bytes, "text")
+    return token_counts.count_tokens(spark, docs, file).select("*", (F.col("n_tokens") > most_tokens).alias("over_limit"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of the five filters and step: how many documents stay, go and are lost there."""
+    return filter_audit.audit_filters(spark, table_path(folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -28,6 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.pair_merging import GONE, merge_pairs
 from courtline.session import new_work_folder
 
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -67,20 +68,15 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             return cls(json.load(file))
 
+    def symbols(self, word: bytes) -> list[int]:
+        """The ids of a word's single bytes, before any merge."""
+        return [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+
     def merge(self, word: bytes) -> bytes:
         """The ids of one word, as little-endian 32-bit numbers: of all adjacent pairs, the one learned first is merged, until none is left."""
-        ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
-        never = len(self.merged)
-        rank = self.rank.get
-        ranks = [rank(pair, never) for pair in zip(ids, ids[1:])]
-        while ranks and (first := min(ranks)) != never:
-            at = ranks.index(first)
-            ids[at : at + 2] = [self.merged[first]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((ids[at - 1], ids[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((ids[at], ids[at + 1]), never)
+        ids = self.symbols(word)
+        if merge_pairs(ids, self.rank, self.merged):
+            ids = [i for i in ids if i != GONE]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
@@ -171,14 +167,13 @@ class Lexicon:
         return [bytes(ids[a:b]) if ok else None for ok, a, b in zip(held.tolist(), start.tolist(), end.tolist())]
 
 
-class Encoder:
-    """Encodes texts; remembers the ids of the runs of characters between spaces that it has met lately."""
+class TextSplitter:
+    """Cuts texts into the runs of characters between spaces, and runs into the words of a vocabulary."""
 
+    # So many different runs are remembered or counted at a time.
     LIMIT = 500_000
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None, longest: int = 64):
-        self.vocabulary, self.lexicon, self.longest = vocabulary, lexicon, longest
-        self.known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: Vocabulary):
         self.in_run = regex.compile(vocabulary.pattern).findall
         self.spaces = regex.compile(f"[{SPACES}]+")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
@@ -200,16 +195,32 @@ class Encoder:
         pieces = enumerate(self.specials.split(text))
         return [part for at, piece in pieces for part in ([f" {piece}"] if at % 2 else self.runs(piece))]
 
+
+class Encoder(TextSplitter):
+    """Encodes texts; remembers the ids of the runs that it has met lately, up to about ``MOST_BYTES``."""
+
+    MOST_BYTES = 100_000_000
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None, longest: int = 64):
+        super().__init__(vocabulary)
+        self.vocabulary, self.lexicon, self.longest = vocabulary, lexicon, longest
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
     def learn(self, runs: set[str]) -> None:
         """Look up or merge the words of new runs."""
-        if len(self.known) > self.LIMIT:
+        if self.held > self.MOST_BYTES:
             self.known.clear()
+            self.held = 0
         words = {run: self.words(run) for run in runs - self.known.keys() if run[0] != " "}
         new = {word: word.encode() for found in words.values() for word in found}
         short = sorted(word for word in new.values() if len(word) <= self.longest) if self.lexicon else []
         held = dict(zip(short, self.lexicon.find(short))) if short else {}
         ids = {word: held.get(data) or self.vocabulary.merge(data) for word, data in new.items()}
-        self.known.update((run, b"".join([ids[word] for word in found])) for run, found in words.items())
+        encoded = {run: b"".join([ids[word] for word in found]) for run, found in words.items()}
+        # A string, a bytes object and their entry take about 150 bytes beside what they hold.
+        self.held += sum(150 + len(run) + len(found) for run, found in encoded.items())
+        self.known.update(encoded)
         self.known.update((f" {token}", struct.pack("<I", i)) for token, i in self.vocabulary.special.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -224,7 +235,7 @@ def _lexicon(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def row_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             yield batch.slice(start, ROWS)
@@ -235,20 +246,20 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, runs = Encoder(shared.value), Counter()
+        splitter, runs = TextSplitter(shared.value), Counter()
 
         def words() -> pa.RecordBatch:
             found: Counter = Counter()
             for run, n in runs.items():
-                for word in encoder.words(run):
+                for word in splitter.words(run):
                     found[word] += n
             runs.clear()
             return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-        for batch in _pieces(batches):
+        for batch in row_pieces(batches):
             for text in batch.column("text").drop_null().to_pylist():
-                runs.update(encoder.runs(text))
-            if len(runs) > encoder.LIMIT:
+                runs.update(splitter.runs(text))
+            if len(runs) > splitter.LIMIT:
                 yield words()
         yield words()
 
@@ -286,7 +297,10 @@ def encode_texts(
     ``docs`` has text, and is read twice: to count words and to encode.  The
     ids are those that the tokenizer file defines, without added special
     tokens; special tokens written out in a text get their own id.  A null text
-    counts as empty and has no ids.  An empty table gives an empty result.
+    counts as empty and has no ids.  Repeated rows are encoded each, and an
+    empty table gives an empty result.  A text of any length is encoded as a
+    whole; a worker needs about ten times its size in memory, and about 150
+    bytes for each letter of its longest word.
     ``lexicon_size`` and ``lexicon_word_bytes`` bound the lexicon's memory and
     never change the ids.  An existing column named ids is replaced.
     """
@@ -296,7 +310,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value, _lexicon(name), lexicon_word_bytes)
-        for batch in _pieces(batches):
+        for batch in row_pieces(batches):
             ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
             rest = batch.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(ids, pa.binary())], [*rest.schema.names, "ids"])
@@ -311,12 +325,13 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) ->
 
     The tokens are written as in the vocabulary, with their word ends.  Null or
     empty ids give an empty text; an existing column named text is replaced.
+    Repeated rows are decoded each, and an empty table gives an empty result.
     """
     shared = spark.sparkContext.broadcast(Vocabulary.read(tokenizer_file).tokens)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(shared.value, pa.string())
-        for batch in _pieces(batches):
+        for batch in row_pieces(batches):
             ids = [x or b"" for x in batch.column("ids").to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             found = tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
