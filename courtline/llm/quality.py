@@ -11,8 +11,9 @@ that it was not trained on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,15 @@ def token_streams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return [words, mix(word_shapes(texts) + repeats)], text_of
 
 
+def find_rows(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The place of each token in the sorted ``keys``, or their number if it is not there."""
+    if not len(keys):
+        return np.zeros(len(tokens), np.int64)
+    rows = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
+    rows[keys[rows] != tokens] = len(keys)
+    return rows
+
+
 @dataclass
 class WordVectors:
     """The vectors of known tokens; ``keys`` are their sorted hashes, and the last vector, of zeros, is for all others."""
@@ -61,16 +71,22 @@ class WordVectors:
     vectors: np.ndarray
 
     @classmethod
-    def learn(cls, tokens: np.ndarray, text_of: np.ndarray, most: int) -> WordVectors:
-        """Vectors for the ``most`` most frequent tokens."""
-        keys, rows, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        frequent = np.sort(np.lexsort((keys, -counts))[:most])
-        row_of = np.full(len(keys), len(frequent))
-        row_of[frequent] = np.arange(len(frequent))
-        rows, size = row_of[rows], (len(frequent) + 1) * DIMS
+    def learn(cls, read: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]], most: int) -> WordVectors:
+        """Vectors for the ``most`` most frequent tokens.
+
+        ``read`` gives the tokens piece by piece, with the text that each belongs
+        to, as often as it is called; so only one piece is held at a time.
+        """
+        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for tokens, _ in read():
+            new, more = np.unique(tokens, return_counts=True)
+            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, more]), len(keys)).astype(np.int64)
+        keys = np.sort(keys[np.lexsort((keys, -counts))[:most]])
+        size = (len(keys) + 1) * DIMS
         sums = np.zeros(size)
-        for start in range(0, len(tokens), 1 << 18):
-            near, row, owner = (x[start : start + (1 << 18)] for x in (tokens, rows, text_of))
+        for near, owner in read():
+            row = find_rows(keys, near)
             for part in range(NONZERO):
                 drawn = mix(near + np.uint64(part + 1))
                 place, sign = (drawn % np.uint64(DIMS)).astype(np.int64), 1.0 - 2.0 * (drawn >> np.uint64(63))
@@ -82,15 +98,14 @@ class WordVectors:
         vectors = sums.reshape(-1, DIMS)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         vectors[-1] = 0
-        return cls(keys[frequent], vectors.astype(np.float32))
+        return cls(keys, vectors.astype(np.float32))
 
     def pool(self, tokens: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
         """The mean vector of each text; zeros for texts without words."""
         sums = np.zeros((texts, DIMS), np.float32)
         for start in range(0, len(tokens), 1 << 16):
             part, owner = tokens[start : start + (1 << 16)], text_of[start : start + (1 << 16)]
-            rows = np.minimum(np.searchsorted(self.keys, part), len(self.keys) - 1)
-            rows[self.keys[rows] != part] = len(self.keys)
+            rows = find_rows(self.keys, part)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             sums[owner[first]] += np.add.reduceat(self.vectors[rows], first)
         return sums / np.maximum(np.bincount(text_of, minlength=texts), 1)[:, None]
@@ -162,14 +177,13 @@ class QualityModel:
     def learn(cls, texts: pa.RecordBatch, most_words: int) -> QualityModel:
         """``texts`` has text and quality."""
         parts = [piece.column("text") for piece in pieces(texts)]
-        streams, owners, before = [], [], 0
-        for part in parts:
-            found, text_of = token_streams(part)
-            streams.append(found)
-            owners.append(text_of + before)
-            before += len(part)
-        text_of = np.concatenate(owners)
-        model = cls([WordVectors.learn(np.concatenate(s), text_of, most_words) for s in zip(*streams)], None)
+
+        def stream(kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for part in parts:
+                streams, text_of = token_streams(part)
+                yield streams[kind], text_of
+
+        model = cls([WordVectors.learn(partial(stream, kind), most_words) for kind in range(2)], None)
         inputs = np.concatenate([model.inputs(part) for part in parts])
         model.network = Network.train(inputs, texts.column("quality").to_numpy().astype(float))
         return model
