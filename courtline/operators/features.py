@@ -173,12 +173,17 @@ def match_features(
 
     ``winner`` is the match list's winner, else the label file's (see
     ``winner_backfill``); without a label file it stays null.  Rows with a
-    null feature are dropped; a null winner stays.  Note that six features
+    null feature are dropped; a null winner stays.  Of the point log, only the
+    range of the chosen events' match ids is read.  Note that six features
     are measured during the match itself, so the model built on them explains
     finished matches rather than forecasting unplayed ones.
     """
     match_side = slams.event_matches(slam_matches, slam_points, tour_matches, tours, seasons, slams_)
-    counts = match_point_counts(slam_points)
+    logged = slam_points
+    if (tours, seasons, slams_) != (None, None, None):
+        listed = slams.restrict(slams.slam_draw_matches(slam_matches), tours, seasons, slams_)
+        logged = slams.points_between(slam_points, *listed.agg(F.min("match_id"), F.max("match_id")).first())
+    counts = match_point_counts(logged)
     if match_winners is None:
         winners = match_side.groupBy("match_id").agg(F.max("winner").alias("winner"))
     else:

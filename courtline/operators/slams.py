@@ -12,7 +12,7 @@ side, which it cannot do for the point side of a left outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import codes
@@ -77,8 +77,8 @@ def slam_point_log(slam_points: DataFrame) -> DataFrame:
     )
 
 
-def slam_ranks(tour_matches: DataFrame) -> DataFrame:
-    """Winner and loser name, age, rank and points from the tour rows of each slam.
+def slam_ranks(tour_matches: DataFrame, *more: Column | str) -> DataFrame:
+    """Winner and loser name, age, rank and points from the tour rows of each slam, and the columns in ``more``.
 
     A tour row belongs to a slam when its lower-cased tournament name is that
     slam's tour name (the French Open is 'Roland Garros' there).  Tour and
@@ -102,6 +102,7 @@ def slam_ranks(tour_matches: DataFrame) -> DataFrame:
             "loser_age",
             "loser_rank",
             "loser_rank_points",
+            *more,
         )
         .where(F.col("slam").isNotNull())
     )
@@ -164,7 +165,7 @@ def complete_events(slam_matches: DataFrame, slam_points: DataFrame, tour_matche
     )
 
 
-def _restrict(df: DataFrame, tours=None, seasons=None, slams=None) -> DataFrame:
+def restrict(df: DataFrame, tours=None, seasons=None, slams=None) -> DataFrame:
     if tours is not None:
         df = df.where(F.col("tour").isin(list(tours)))
     if seasons is not None:
@@ -187,10 +188,10 @@ def event_matches(
     Ranks join on event and name key, so a key shared by two player tuples
     repeats the match row once per tuple.
     """
-    draw = _restrict(slam_draw_matches(slam_matches), tours, seasons, slams)
-    ranks = _restrict(slam_ranks(tour_matches), tours, seasons, slams)
+    draw = restrict(slam_draw_matches(slam_matches), tours, seasons, slams)
+    ranks = restrict(slam_ranks(tour_matches), tours, seasons, slams)
     complete = complete_events(slam_matches, slam_points, tour_matches)
-    complete = _restrict(complete, tours, seasons, slams).select(*EVENT_KEY)
+    complete = restrict(complete, tours, seasons, slams).select(*EVENT_KEY)
     players = player_ranks(ranks)
     p1 = players.select(
         *EVENT_KEY, F.col("join_name").alias("_k1"), "age", "rank", "rank_points"
@@ -217,6 +218,15 @@ def event_matches(
     )
 
 
+def points_between(slam_points: DataFrame, first_id: str | None, last_id: str | None) -> DataFrame:
+    """The points of the matches from ``first_id`` to ``last_id``.
+
+    Ids begin with season and slam, so this range lets the scan skip the points
+    of other events.
+    """
+    return slam_points.where(F.col("match_id").between(F.lit(first_id), F.lit(last_id)))
+
+
 def event_points(
     slam_matches: DataFrame,
     slam_points: DataFrame,
@@ -240,8 +250,7 @@ def event_points(
     matches = event_matches(slam_matches, slam_points, tour_matches, tours, seasons, slams).checkpoint(eager=True)
     rows, first_id, last_id = matches.agg(F.count("*"), F.min("match_id"), F.max("match_id")).first()
     small = rows <= BROADCAST_MATCH_ROWS
-    # Ids begin with season and slam, so this range lets the scan skip the points of other events.
-    slam_points = slam_points.where(F.col("match_id").between(F.lit(first_id), F.lit(last_id)))
+    slam_points = points_between(slam_points, first_id, last_id)
     points = slam_point_log(slam_points).select("match_id", *[name for name, _ in EVENT_POINT_COLUMNS])
     with_points = points.join(F.broadcast(matches) if small else matches, "match_id", "inner")
     logged_ids = slam_points.select("match_id").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.ml import win_model
 from courtline.operators import features, point_stats, quality, ratings, slams, tour, tour_stats
-from courtline.plans import jobs, keyed_table
+from courtline.plans import jobs, keyed_table, nightly
 from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources import csv_landing, event_files
 from courtline.sources.tables import TennisTables, read_table
@@ -323,6 +323,19 @@ def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.event_backfill(_tables(spark, folder), new_work_folder(spark, "event_backfill"))
 
 
+def nightly_update(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Bring the event and feature tables below ``table_path`` up to date with the folder's sources."""
+    return nightly.nightly_update(_tables(spark, folder), table_path)
+
+
+def compact_events(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
+    """Rewrite the small files of the event table at ``table_path``; ``folder`` is not read.
+
+    Returns each event's files and bytes before and after.
+    """
+    return nightly.event_table(spark, table_path).compact()
+
+
 def tour_results_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.tour_results_export(_tables(spark, folder), new_work_folder(spark, "tour_results"), "atp")
 
