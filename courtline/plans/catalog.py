@@ -18,7 +18,7 @@ from courtline.plans import jobs, keyed_table, nightly
 from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources import csv_landing, event_files
 from courtline.sources.tables import TennisTables, read_table
-from courtline.streaming import live
+from courtline.streaming import feed, live
 
 
 def _tables(spark: SparkSession, folder: str) -> TennisTables:
@@ -382,6 +382,24 @@ def live_scoreboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_momentum_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Points won per match in windows of ten minutes; messages that came too late go to a table beside the result."""
+    work = new_work_folder(spark, "live_momentum")
+    messages = _stream_of(spark, folder, "live_points")
+    feed.live_momentum(messages, f"{work}/table", f"{work}/checkpoint")
+    feed.late_messages(messages, f"{work}/late", f"{work}/late-checkpoint")
+    return feed.read_momentum(spark, f"{work}/table")
+
+
+def play_stretches_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of unbroken play per match; messages that came too late go to a table beside the result."""
+    work = new_work_folder(spark, "play_stretches")
+    messages = _stream_of(spark, folder, "live_points")
+    feed.play_stretches(messages, f"{work}/table", f"{work}/checkpoint")
+    feed.late_messages(messages, f"{work}/late", f"{work}/late-checkpoint")
+    return feed.read_stretches(spark, f"{work}/table")
+
+
 def label_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "label_upserts")
     live.label_upserts(_stream_of(spark, folder, "match_winners"), f"{work}/table", f"{work}/checkpoint")

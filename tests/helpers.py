@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from pathlib import Path
 
-TABLES = ("tour_matches", "slam_matches", "slam_points", "match_winners", "event_tiers")
+TABLES = ("tour_matches", "slam_matches", "slam_points", "match_winners", "event_tiers", "live_points")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
