@@ -213,3 +213,8 @@ def holdout_bucket(match_id: Column | str, seed: int = 0) -> Column:
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(match_id)))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
+def row_hash(columns: list[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's values that also tells which of them are null."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])

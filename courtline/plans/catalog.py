@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.ml import win_model
-from courtline.operators import features, point_stats, quality, ratings, slams, tour, tour_stats
+from courtline.ml import inplay_model, prematch_model, win_model
+from courtline.operators import features, history, player_links, point_stats, quality, ratings, slams, tour, tour_stats
 from courtline.plans import jobs, keyed_table, nightly
 from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources import csv_landing, event_files
@@ -163,6 +163,21 @@ def player_season_rank(spark: SparkSession, folder: str) -> DataFrame:
     return tour_stats.player_season_rank(_tables(spark, folder).tour_matches)
 
 
+def player_form_index(spark: SparkSession, folder: str, matches: int = 10) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.player_form_index(t.tour_matches, t.event_tiers, int(matches))
+
+
+def prematch_features(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.prematch_features(t.tour_matches, t.event_tiers)
+
+
+def match_player_link(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return player_links.match_player_link(t.slam_matches, t.tour_matches)
+
+
 def player_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return tour_stats.player_profiles(_tables(spark, folder).tour_matches)
 
@@ -316,6 +331,20 @@ def later_season_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.later_season_predictions(_tables(spark, folder), f"{out}/model", f"{out}/predictions")
 
 
+def prematch_win_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train on the seasons 2011-2021 of the prematch features, save the model, and score 2022-2025 with it."""
+    shared_checkpoint_root(spark)
+    path = model_path or new_work_folder(spark, "prematch_model")
+    return prematch_model.train_and_score(prematch_features(spark, folder).checkpoint(eager=True), path)
+
+
+def inplay_win_probability(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train on the slam points of 2011-2021, save the model, and score every point of 2022-2025 with it."""
+    t = _tables(spark, folder)
+    path = model_path or new_work_folder(spark, "inplay_model")
+    return inplay_model.train_and_score(t.slam_points, t.slam_matches, t.match_winners, path)
+
+
 # --- written tables ---------------------------------------------------------------
 
 
