@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.samples import bounded_sample
-from courtline.llm.shingles import BLANK, pieces, text_bytes, word_hashes, word_spans
+from courtline.llm.shingles import BLANK, pieces, text_bytes, windows, word_hashes, word_spans
 
 UNKNOWN = "und"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Sequences have at most so many words; longer texts are cut into several.
 LENGTH = 64
+# So many sequences are trained on at a time, to bound memory.
+BATCH = 2048
 # Trigrams, prefixes and suffixes are hashed into tables of this size.
 BITS = 16
 
@@ -143,10 +145,13 @@ class LanguageModel:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """The share of each language in each text; zeros for texts without words."""
-        found, begins = self.label(texts)
-        text_of = np.repeat(np.arange(len(texts)), np.diff(begins))
-        sums = np.stack([np.bincount(text_of, column, len(texts)) for column in found.T], 1)
-        return sums / np.maximum(np.diff(begins), 1)[:, None]
+        sums, words = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for part, text_of in windows(texts):
+            found, begins = self.label(part)
+            np.add.at(words, text_of, np.diff(begins))
+            owner = np.repeat(text_of, np.diff(begins))
+            sums += np.stack([np.bincount(owner, column, len(texts)) for column in found.T], 1)
+        return sums / np.maximum(words, 1)[:, None]
 
     @classmethod
     def learn(cls, texts: list[str], labels: list[str], rounds: int = 80) -> LanguageModel:
@@ -167,20 +172,28 @@ class LanguageModel:
             run = found[start : start + rng.integers(4, 48)]
             words += run
             truth += [numbers[at]] * len(run)
-        whole = pa.array([" ".join(words[i : i + LENGTH]) + " " for i in range(0, len(words), LENGTH)], pa.string())
-        features, word_of, begins = word_features(whole, lexicon, len(languages))
-        places, there = sequences(begins)
-        target = np.eye(len(languages))[truth]
+        truth = np.array(truth)
+        parts = []
+        for start in range(0, len(words), step := BATCH * LENGTH):
+            own = words[start : start + step]
+            whole = pa.array([" ".join(own[i : i + LENGTH]) + " " for i in range(0, len(own), LENGTH)], pa.string())
+            features, word_of, begins = word_features(whole, lexicon, len(languages))
+            parts.append((features, word_of, *sequences(begins), truth[start : start + step]))
         seen = np.zeros((len(languages),) * 2)
         inner = np.arange(1, len(words))[np.arange(1, len(words)) % LENGTH > 0]
-        np.add.at(seen, (np.array(truth)[inner - 1], np.array(truth)[inner]), 1)
+        np.add.at(seen, (truth[inner - 1], truth[inner]), 1)
 
         model = cls(languages, lexicon, np.zeros(((3 << BITS) + len(languages) + 1, len(languages))), np.zeros_like(seen))
         squares = [np.full_like(model.weights, 1e-8), np.full_like(seen, 1e-8)]
         for _ in range(rounds):
-            found, changes = model.forward_backward(model.scores(features, word_of, len(words)), places, there, True)
-            missed = target - found
-            slope = np.stack([np.bincount(features, column[word_of], len(model.weights)) for column in missed.T], 1)
+            slope, changes = np.zeros_like(model.weights), np.zeros_like(seen)
+            for features, word_of, places, there, own in parts:
+                missed, changed = model.forward_backward(model.scores(features, word_of, len(own)), places, there, True)
+                missed = -missed
+                missed[np.arange(len(own)), own] += 1
+                changes += changed
+                for language, column in enumerate(missed.T):
+                    slope[:, language] += np.bincount(features, column[word_of], len(slope))
             for weights, slopes, square in zip(
                 (model.weights, model.changes), (slope / len(words) - 1e-6 * model.weights, (seen - changes) / len(words)), squares
             ):
@@ -190,7 +203,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, most_docs: int, max_chars: int) -> LanguageModel | None:
-    """A model learned from text and lang of at most about ``most_docs`` texts per language; None without any."""
+    """A model learned from text and lang of at most about ``most_docs`` texts; None without any."""
     sound = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= max_chars))
     rows = bounded_sample(sound.select("doc_id", "text", "lang"), most_docs, "lang").toArrow().combine_chunks()
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -198,16 +211,18 @@ def learn_languages(labelled: DataFrame, most_docs: int, max_chars: int) -> Lang
 
 
 def tell_languages(
-    spark: SparkSession, docs: DataFrame, labelled: DataFrame, most_docs: int = 1000, max_chars: int = 20_000
+    spark: SparkSession, docs: DataFrame, labelled: DataFrame, most_docs: int = 4000, max_chars: int = 20_000
 ) -> DataFrame:
     """Adds lang_pred and lang_share to ``docs``: the main language of each text and its share of the words.
 
     ``docs`` has text and keeps all its columns but those two names.
     ``labelled`` has doc_id, text and lang.  The model is fitted on about
-    ``most_docs`` texts per language of up to ``max_chars`` characters; every
-    word of every text is labelled.  Texts that are null or have no letter get
-    ``und`` and 0, and so do all if nothing is labelled; of equal shares the
-    first language by name counts.  An empty table gives an empty result.
+    ``most_docs`` texts of up to ``max_chars`` characters, as many of each
+    language; every word of every text is labelled.  Texts that are null or have
+    no letter get ``und`` and 0, and so do all if nothing is labelled; of equal
+    shares the first language by name counts.  Long texts are labelled window by
+    window.  Repeated rows are labelled alike.  An empty table gives an empty
+    result.
     """
     docs = docs.drop("lang_pred", "lang_share")
     model = learn_languages(labelled, most_docs, max_chars)
@@ -215,17 +230,18 @@ def tell_languages(
         return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("lang_share"))
     shared = spark.sparkContext.broadcast(model)
     names = ["lang_pred", "lang_share"]
+    spaced = "_".join(["text", *docs.columns])  # a name that no column has
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(shared.value.languages, pa.string())
         for batch in batches:
-            for piece in pieces(batch, "words_"):
-                shares = shared.value.shares(piece.column("words_"))
-                columns = [*piece.drop_columns(["words_"]).columns, known.take(pa.array(shares.argmax(1))), pa.array(shares.max(1))]
+            for piece in pieces(batch, spaced):
+                shares = shared.value.shares(piece.column(spaced))
+                columns = [*piece.drop_columns([spaced]).columns, known.take(pa.array(shares.argmax(1))), pa.array(shares.max(1))]
                 yield pa.RecordBatch.from_arrays(columns, [*docs_names, *names])
 
     docs_names = docs.columns
-    ready = docs.withColumn("words_", F.concat(F.coalesce("text", F.lit("")), F.lit(" ")))
+    ready = docs.withColumn(spaced, F.concat(F.coalesce("text", F.lit("")), F.lit(" ")))
     schema = docs.select("*", F.lit("").alias(names[0]), F.lit(0.0).alias(names[1])).schema
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return ready.mapInArrow(tell, schema).withColumns(

@@ -78,5 +78,50 @@ language governing permissions and limitations under the License.""",
     ),
 ]
 
+# The notice that the GNU licences ask for, with the licence's name and version.
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as
+published by the Free Software Foundation, either version {} of the License, or (at your option) any later version. This
+program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {} for more details."""
+
+GNU_NAMES = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+
+# The names of the Creative Commons licences in full.
+CC_NAMES = [
+    ("CC-BY-4.0", "Attribution"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+    ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+    ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+HEADERS = [
+    *[(license, GNU_HEADER.format(name, version, name)) for license, name, version in GNU_NAMES],
+    *[(license, f"licensed under a Creative Commons {name} 4.0 International License") for license, name in CC_NAMES],
+    *[(license, f"licensed under the Creative Commons {name} 4.0 International License") for license, name in CC_NAMES],
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    (
+        "Unlicense",
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means.""",
+    ),
+]
+
+# Lines such as "SPDX-License-Identifier: GPL-3.0-or-later".
+SPDX = [(license, f"SPDX-License-Identifier: {license}") for license in [*dict(NAMES), "Unlicense"]]
+SPDX += [(license, f"SPDX-License-Identifier: {license}-{kind}") for license, *_ in GNU_NAMES for kind in ("only", "or-later")]
+
 # (licence, wording)
-TEMPLATES = [(license, notice.format(name)) for license, name in NAMES for notice in NOTICES] + WORDINGS
+TEMPLATES = [(license, notice.format(name)) for license, name in NAMES for notice in NOTICES] + HEADERS + SPDX + WORDINGS

@@ -147,8 +147,11 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     a notice is a stretch with a Dice coefficient of ``least`` or more.  Returns
     one row per row of ``docs``: doc_id and notices, an array of license, dice
     and excerpt (the words of the text), strongest first: the one with
-    most word pairs in common, less half of all others.  Texts that are null, empty or without a
-    notice have an empty array.  An empty table gives an empty result.
+    most word pairs in common, less half of all others.  Of equally strong notices
+    the earlier one comes first, and of licences with the same wording the first
+    by name counts.  Texts that are null, empty or without a notice have an empty
+    array.  Repeated rows are scanned alike, and an empty table gives an empty
+    result.  Whole texts are scanned, however long.
     """
     index = TemplateIndex(templates, least)
 

@@ -130,7 +130,7 @@ def drop_frequent_lines(
         .select(
             "doc_id",
             F.size("lines").cast("long").alias("n_lines"),
-            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+            F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
             F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
         )
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, most: int, by: str | None = None) -> DataFrame:
-    """About ``most`` rows, or ``most`` per value of the column ``by``; all of them if there are fewer.
+    """About ``most`` rows, dealt evenly to the values of the column ``by`` if there is one; all rows if there are fewer.
 
     A hash of doc_id decides, so the same rows give the same sample, and a
     large table needs no sort.
@@ -15,5 +15,7 @@ def bounded_sample(rows: DataFrame, most: int, by: str | None = None) -> DataFra
     rank = (F.xxhash64(F.lit("sample"), "doc_id") / F.lit(2.0**64)) + 0.5
     if by is None:
         return rows.where(rank <= most / max(1, rows.count()))
-    shares = rows.groupBy(by).agg((most / F.count("*")).alias("share"))
+    # There is one row per value here, so a single window over all of them is small.
+    values = F.count(F.lit(1)).over(Window.partitionBy())
+    shares = rows.groupBy(by).count().select(by, (most / values / F.col("count")).alias("share"))
     return rows.join(F.broadcast(shares), by).where(rank <= F.col("share")).drop("share")

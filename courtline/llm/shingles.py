@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -57,8 +58,32 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(inside[:-1] & (~inside[1:] | new_text))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The hashes of spans of bytes, such as words; A-Z count as a-z."""
+def windows(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts, with the number of each; a single long text in parts of about ``most`` bytes, each ending with a blank."""
+    data, ends = text_bytes(texts)
+    if len(texts) > 1 or len(data) <= most:
+        yield texts, np.arange(len(texts))
+        return
+    blanks, cuts = np.flatnonzero(BLANK[data]), [0]
+    while len(data) - cuts[-1] > most and (at := np.searchsorted(blanks, cuts[-1] + most)) < len(blanks):
+        cuts.append(int(blanks[at]))
+    for start, end in zip(cuts, [*cuts[1:], len(data)]):
+        yield pa.array([data[start:end].tobytes() + b" "], pa.binary()).cast(pa.string()), np.zeros(1, np.int64)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, most: int = 1 << 22) -> np.ndarray:
+    """The hashes of spans of bytes, such as words; A-Z count as a-z.
+
+    The spans come in order and don't overlap.  Long data are worked on in parts
+    of about ``most`` bytes, as the sums need many times their size.
+    """
+    if len(data) > most and len(starts) > 1:
+        cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data), most)))
+        cuts = [*cuts[cuts < len(starts)].tolist(), len(starts)]
+        parts = [(a, b, starts[a], stops[b - 1]) for a, b in zip(cuts, cuts[1:])]
+        return np.concatenate(
+            [span_hashes(data[low:high], starts[a:b] - low, stops[a:b] - low, len(data)) for a, b, low, high in parts]
+        )
     size = 1 << int(len(data)).bit_length()
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[data] * _powers(BASE, size)[: len(data)])])
     return mix((sums[stops] - sums[starts]) * _powers(INVERSE, size)[starts])

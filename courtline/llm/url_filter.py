@@ -3,7 +3,8 @@
 Explicit rules name a host and the start of a path.  For the urls that no rule
 decides, Spark's FP-growth finds combinations of url tokens that go with the
 label ``block``; a combination that is frequent and reliable enough becomes a
-filter rule.  Each mined rule is looked up by its rarest token, so a url meets
+filter rule.  Tokens that always come together count as one there, and any of
+them satisfies a rule.  Each mined rule is looked up by its rarest token, so a url meets
 only the rules that it has a chance to match.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.line_dedup import ascii_lower
@@ -60,22 +61,41 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, F.transform(segments, lambda x: F.concat(F.lit("path:"), x))))
 
 
+def token_items(labelled: DataFrame) -> DataFrame:
+    """token and item: the first of all tokens that occur in exactly the same rows of ``labelled``.
+
+    The number of rule candidates doubles with each token that goes with the same
+    others, as the segments of a deep path do; as one item they add one.
+    """
+    row = F.xxhash64("tokens")
+    places = [F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(row, 32)), F.count(F.lit(1))]
+    found = labelled.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(F.struct(*places).alias("places"))
+    return found.select("token", F.min("token").over(Window.partitionBy("places")).alias("item"))
+
+
+def with_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Adds items to ``rows``: the items of their tokens, for each distinct set of tokens; sets without any are left out."""
+    sets = rows.select("tokens").distinct()
+    found = sets.select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+    return rows.join(found.groupBy("tokens").agg(F.collect_set("item").alias("items")), "tokens")
+
+
 def mine_block_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that go with the label ``block``: tokens, rarest, confidence.
+    """Combinations of items that go with the label ``block``: rule_items, rarest, confidence.
 
-    ``labelled`` has tokens and label.  A combination must occur with the label
+    ``labelled`` has items and label.  A combination must occur with the label
     in at least ``min_support`` of all labelled urls, and at least
     ``min_confidence`` of the labelled urls that hold it must be blocked.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("label:"), "label"))).alias("items"))
+    baskets = labelled.select(F.concat("items", F.array(F.concat(F.lit("label:"), "label"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
     rules = model.associationRules.where(F.col("consequent")[0] == f"label:{BLOCK}")
     return (
-        rules.select("antecedent", "confidence", F.explode("antecedent").alias("token"))
-        .join(counts, "token")
-        .groupBy(F.array_sort("antecedent").alias("rule_tokens"))
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("rarest"), F.max("confidence").alias("confidence"))
+        rules.select("antecedent", "confidence", F.explode("antecedent").alias("item"))
+        .join(counts, "item")
+        .groupBy(F.array_sort("antecedent").alias("rule_items"))
+        .agg(F.min(F.struct("freq", "item"))["item"].alias("rarest"), F.max("confidence").alias("confidence"))
     )
 
 
@@ -108,15 +128,14 @@ def judge_urls(
     if (labels := labelled.count()) < min_urls:
         blocked = judged.select("tokens").limit(0).withColumn("confidence", F.lit(0.0))
     else:
-        mined = mine_block_rules(labelled, max(min_support, min_urls / labels), min_confidence)
+        items = token_items(labelled)
+        mined = mine_block_rules(with_items(labelled, items), max(min_support, min_urls / labels), min_confidence)
         # Urls differ mostly in numbers, so the distinct token sets are few: match those, not the urls.
         blocked = (
-            judged.where("explicit is null")
-            .select("tokens")
-            .distinct()
-            .select("tokens", F.explode("tokens").alias("rarest"))
+            with_items(judged.where("explicit is null").select("tokens").distinct(), items)
+            .select("tokens", "items", F.explode("items").alias("rarest"))
             .join(mined, "rarest")
-            .where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
+            .where(F.size(F.array_except("rule_items", "items")) == 0)
             .groupBy("tokens")
             .agg(F.max("confidence").alias("confidence"))
         )

@@ -62,6 +62,31 @@ def best_of_block(
     return seen[best], scores[best]
 
 
+def hit_table(found: list[tuple[int, int, int]]) -> pa.Table:
+    columns = list(zip(*found)) or [(), (), ()]
+    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
+
+
+def best_of_large(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """The ids and scores of a query's k best vectors, with components too large for exact floats.
+
+    Rounded scores leave only the vectors that may be among the best; those are
+    scored in whole numbers.  A score beyond the range of a long counts as its
+    limit.
+    """
+    q, v = query.astype(np.float64), vectors.astype(np.float64)
+    scores, slack = v @ q, (np.abs(v) @ np.abs(q)) * (len(q) + 4) * 2.0**-52
+    least = -np.inf if len(ids) <= k else np.partition(scores - slack, -k)[-k]
+    whole = query.tolist()
+    limit = (1 << 63) - 1
+    exact = [
+        (max(-limit - 1, min(limit, sum(map(int.__mul__, vectors[at].tolist(), whole)))), int(ids[at]))
+        # Scores at the limit tie, whatever lies beyond it.
+        for at in np.flatnonzero(np.minimum(scores + slack, limit) >= np.minimum(least, limit))
+    ]
+    return [(found, score) for score, found in sorted(exact, key=lambda e: (-e[0], e[1]))[:k]]
+
+
 def _search_blocks(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []
@@ -70,7 +95,10 @@ def _search_blocks(k: int):
             whole_q, whole_v = _matrix(queries["vector"]), _matrix(vectors["vector"])
             largest = float(np.abs(whole_q).max(initial=0)) * float(np.abs(whole_v).max(initial=0)) * whole_v.shape[1]
             if largest >= 2**52:
-                raise ValueError("components are too large for exact scores")
+                for row, query_id in enumerate(queries["vec_id"].to_pylist()):
+                    hits = best_of_large(whole_q[row], whole_v, ids, k + 1)
+                    found += [(query_id, *hit) for hit in hits if hit[0] != query_id][:k]
+                return hit_table(found)
             q, v = whole_q.astype(np.float64), whole_v.astype(np.float64)
             q_far, v_far = _matrix(queries["far"]), _matrix(vectors["far"])
             for row, query_id in enumerate(queries["vec_id"].to_pylist()):
@@ -78,8 +106,7 @@ def _search_blocks(k: int):
                 at, scores = best_of_block(q[row], q_far[row], v, v_far, ids, k + 1)
                 hits = [(query_id, int(ids[i]), int(s)) for i, s in zip(at, scores) if ids[i] != query_id]
                 found += hits[:k]
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
+        return hit_table(found)
 
     return search
 

@@ -20,6 +20,7 @@ from courtline.llm import (
     mixing,
     near_dedup,
     quality,
+    shingles,
     tokens,
     url_filter,
     vector_search,
@@ -178,6 +179,37 @@ def test_url_rules_and_mined_rules(spark):
     ]
 
 
+def test_deep_paths_are_mined_like_short_ones(spark):
+    deep = "/".join(f"part{i}" for i in range(60))  # as single tokens, these have 2 ** 60 combinations
+    urls = [f"http://h{i}.com/{deep}/{i}" for i in range(40)] + [f"http://h{i}.org/news/{i}" for i in range(40)]
+    urls += [f"http://a.net/{deep}", "http://a.net/part7", "http://a.net/other"]
+    rules = [("com", "/", "block"), ("org", "/", "allow")]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert [r.verdict for r in got.where("page_id >= 80").orderBy("page_id").collect()] == ["block", "block", "allow"]
+
+
+def test_large_components_are_scored_exactly(spark):
+    rng = np.random.default_rng(1)
+    vectors = (rng.integers(-(2**40), 2**40, (40, 3)) / 256).tolist() + [[2.0**18, 0.0, 1.0], [1e300, -1e300, 0.5]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = vector_search.top_k(spark, table, F.col("vec_id") % 50 == 0, k=5).collect()
+    top = 2**63 - 1
+    whole = [[max(-top - 1, min(top, int(x * 256 // 1))) for x in v] for v in vectors]
+    scores = [max(-top - 1, min(top, sum(a * b for a, b in zip(whole[0], v)))) for v in whole]
+    best = sorted((-s, i) for i, s in enumerate(scores) if i)[:5]
+    assert sorted(map(tuple, got)) == [(0, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+
+
+def test_long_texts_are_hashed_in_parts():
+    texts = pa.array([prose(8, 400), None, prose(9, 300) + " ", "x" * 500])
+    data, ends = shingles.text_bytes(texts)
+    starts, stops = shingles.word_spans(data, ends)
+    whole = shingles.span_hashes(data, starts, stops)
+    assert (shingles.span_hashes(data, starts, stops, most=100) == whole).all()
+    parts = [part for part, _ in shingles.windows(texts[:1], most=100)]
+    assert len(parts) > 5 and (np.concatenate([shingles.word_hashes(p)[0] for p in parts]) == shingles.word_hashes(texts[:1])[0]).all()
+
+
 def test_lexicon_gives_back_every_entry(tmp_path):
     entries = {w.encode(): w[::-1].encode() * 4 for w in {*prose(5, 3000).split(), "é", "a", "ab", "abc"}}
     path = str(tmp_path / "lexicon")
@@ -216,6 +248,20 @@ def test_language_of_words_and_texts(spark, nothing):
     assert found.argmax(1).tolist() == [0] * 40 + [1] * 40
 
 
+GPL = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
 def test_license_notices(spark, texts, nothing):
     mit = dict(licenses.TEMPLATES[-5:])["MIT"]
     short = mit[: mit.index("IN NO EVENT")]  # without the last sentence
@@ -234,6 +280,13 @@ def test_license_notices(spark, texts, nothing):
         11: ("Released under the moon, the play was licensed for a general public.", []),
         12: (prose(5, 30_000), []),
         13: (f"{prose(6, 400)} {short} {prose(7, 400)}", ["MIT"]),
+        15: (f"{prose(9, 50)}\n{GPL}\n{prose(10, 50)}", ["GPL-3.0"]),
+        16: (f"# SPDX-License-Identifier: MPL-2.0\n{prose(11, 50)}", ["MPL-2.0"]),
+        17: ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        18: ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", []),
+        19: (f"{MPL} {prose(12, 50)}", ["MPL-2.0"]),
+        20: (f"{prose(13, 9)} is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        21: ("This is free and unencumbered software, and we like it.", []),
         14: (f"{bsd['BSD-2-Clause']} {short} {prose(8, 400)}", ["BSD-2-Clause", "MIT"]),
     }
     table = spark.createDataFrame([(i, t, "x") for i, (t, _) in cases.items()], "doc_id long, text string, notices string")
