@@ -78,7 +78,10 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = tokens.encode_texts(spark, docs.select("doc_id", "source", "text"), file)
-    return tokens.decode_ids(spark, encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4")), file)
+    # Written in between, so that no executor holds the workers of both steps at once.
+    path = new_work_folder(spark, "token-ids")
+    encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4")).write.parquet(path)
+    return tokens.decode_ids(spark, spark.read.parquet(path), file)
 
 
 STAGES = [
