@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from courtline.ml import win_model
 from courtline.operators import point_stats, quality, slams, tour
 from courtline.plans import jobs, keyed_table
 from courtline.sources.tables import TennisTables
@@ -44,7 +46,10 @@ def test_event_refresh_replaces_only_its_partition(spark, sf0001, tmp_path):
     tour_name, season, slam = sorted(events)[0]
     target = os.path.join(table, f"tour={tour_name}", f"season={season}", f"slam={slam}")
     before = {k: v for k, v in files_under(table).items() if not k.startswith(target)}
-    after_df = jobs.event_refresh(t, table, tour_name, season, slam)
+    full_name = {"ausopen": "Australian Open", "frenchopen": "French Open", "usopen": "US Open"}.get(slam, slam.title())
+    after_df = jobs.event_refresh(t, table, tour_name, season, full_name)
+    with pytest.raises(ValueError):
+        jobs.event_refresh(t, table, tour_name, season, "Paris Masters")
     after = {k: v for k, v in files_under(table).items() if not k.startswith(target)}
     assert before == after
     chosen = (F.col("tour") == tour_name) & (F.col("season") == season) & (F.col("slam") == slam)
@@ -98,3 +103,20 @@ def test_dedup_report_laws(spark, sf0001):
     report = point_stats.copy_report(point_stats.copy_groups(points)).collect()
     assert sum(r.rows for r in report) == points.count()
     assert all(r.distinct_rows <= r.rows and ((r.rows == r.distinct_rows) == (r.max_copies == 1)) for r in report)
+
+
+def test_later_seasons_are_scored_by_a_model_of_earlier_ones(spark, sf0001, tmp_path, monkeypatch):
+    trained, train = [], win_model.train
+    monkeypatch.setattr(win_model, "train", lambda rows, **more: (trained.append(rows), train(rows, max_iter=5, **more))[1])
+    model, written = str(tmp_path / "model"), str(tmp_path / "predictions")
+    got = jobs.later_season_predictions(TennisTables.load(spark, sf0001), model, written)
+    rows = got.collect()
+    assert rows and {int(r.match_id[:4]) for r in rows} <= {2022, 2023, 2024, 2025}
+    assert max(r.match_id[:4] for r in trained[0].collect()) <= "2021"
+    again = win_model.score(model, got.drop("P1_win", "P2_win"))
+    assert_same_rows(spark_rows(again.select(got.columns)), (got.columns, [tuple(r) for r in rows]))
+    (name,) = [n for n in os.listdir(written) if n.startswith("part-")]
+    with open(os.path.join(written, name)) as file:
+        header, *lines = file.read().splitlines()
+    assert header.split(",") == got.columns
+    assert [line.split(",")[0] for line in lines] == sorted(r.match_id for r in rows)
