@@ -8,7 +8,7 @@ then combines side rows before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import codes
@@ -232,6 +232,58 @@ def player_profiles(tour_matches: DataFrame) -> DataFrame:
     )
 
 
+def player_pages(tour_matches: DataFrame, most_rivals: int = 10) -> DataFrame:
+    """One row per tour player with all that a page about them shows.
+
+    These are the names used, every season's record and best rank, the titles
+    won, and the opponents met most often.  Repeated rows count once; a match of
+    an id against itself is one match without an opponent.
+    """
+    # Two hashes of all columns tell the rows apart, so that only a few columns are shuffled.
+    keys = [codes.row_hash(tour_matches.columns, seed).alias(f"key_{seed}") for seed in (0, 1)]
+    people = [f"{side}_{column}" for side in ("winner", "loser") for column in ("id", "name", "rank")]
+    rows = _with_tour_season(tour_matches).select(*keys, "tour", "season", "tourney_id", "tourney_name", "round", *people).distinct()
+    same_id = F.col("winner_id").eqNullSafe(F.col("loser_id"))
+
+    def side(own: str, other: str) -> dict[str, Column]:
+        return {
+            "player_id": F.col(f"{own}_id"),
+            "opponent_id": F.col(f"{other}_id"),
+            "name": F.col(f"{own}_name"),
+            "rank": F.col(f"{own}_rank"),
+            "won": F.lit(int(own == "winner")),
+            "counts": F.when(same_id, int(own == "winner")).otherwise(1),
+        }
+
+    title = F.when((F.col("round") == "F") & (F.col("won") == 1), F.struct("season", "tourney_id", "tourney_name"))
+    entries = rows.select(
+        "tour", "season", "tourney_id", "tourney_name", "round", _sides(side("winner", "loser"), side("loser", "winner"))
+    ).where("player_id IS NOT NULL")
+    record = [F.sum("counts").cast("long").alias("matches"), F.sum("won").cast("long").alias("wins")]
+
+    seasons = entries.groupBy("tour", "player_id", "season").agg(
+        *record, F.min("rank").alias("best_rank"), F.collect_set("name").alias("names"), F.collect_set(title).alias("titles")
+    )
+    pages = seasons.groupBy("tour", "player_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
+        F.array_sort(F.collect_list(F.struct("season", "matches", "wins", "best_rank"))).alias("seasons"),
+        F.array_sort(F.flatten(F.collect_list("titles"))).alias("titles"),
+    )
+    most_met = Window.partitionBy("tour", "player_id").orderBy(F.desc("matches"), "opponent_id")
+    rivals = (
+        entries.where("opponent_id <> player_id")
+        .groupBy("tour", "player_id", "opponent_id")
+        .agg(*record)
+        .withColumn("place", F.row_number().over(most_met))
+        .where(F.col("place") <= most_rivals)
+        .groupBy("tour", "player_id")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "opponent_id", "matches", "wins"))).alias("placed"))
+        .select("tour", "player_id", F.transform("placed", lambda r: r.dropFields("place")).alias("rivals"))
+    )
+    none = F.array().cast("array<struct<opponent_id:bigint,matches:bigint,wins:bigint>>")
+    return pages.join(rivals, ["tour", "player_id"], "left").withColumn("rivals", F.coalesce("rivals", none))
+
+
 def approx_distinct_players(tour_matches: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct player ids per tour and season (HyperLogLog++, ~1% error)."""
     sides = _sides({"player_id": F.col("winner_id")}, {"player_id": F.col("loser_id")})

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.ml import inplay_model, prematch_model, win_model
-from courtline.operators import features, history, player_links, point_stats, quality, ratings, slams, tour, tour_stats
+from courtline.ml import drift, inplay_model, prematch_model, win_model
+from courtline.operators import features, history, player_links, point_stats, pressure, quality, rankings, ratings, slams, tour, tour_stats
 from courtline.plans import jobs, keyed_table, nightly
 from courtline.session import new_work_folder, shared_checkpoint_root
 from courtline.sources import csv_landing, event_files
@@ -490,3 +490,28 @@ def bradley_terry_strengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def tiebreak_records(spark: SparkSession, folder: str) -> DataFrame:
     return tour_stats.tiebreak_records(_tables(spark, folder).tour_matches)
+
+
+# --- player pages, rankings and drift ------------------------------------------------
+
+
+def player_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one page of data per tour player, ordered for lookups, and return them."""
+    out = new_work_folder(spark, "player_pages")
+    jobs.write_player_pages(tour_stats.player_pages(_tables(spark, folder).tour_matches), out)
+    return spark.read.parquet(out)
+
+
+def weekly_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return rankings.weekly_rankings(t.tour_matches, t.event_tiers)
+
+
+def pressure_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return pressure.pressure_points(t.slam_points, t.slam_matches)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return drift.feature_drift(features.select_features(t.slam_matches, t.slam_points, t.tour_matches, t.match_winners))
