@@ -369,9 +369,9 @@ def tour_results_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.tour_results_export(_tables(spark, folder), new_work_folder(spark, "tour_results"), "atp")
 
 
-def raw_files_to_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Here ``folder`` holds the raw CSV files instead of landed tables."""
-    return jobs.raw_files_to_features(spark, folder, new_work_folder(spark, "raw_files_to_features"))
+def raw_files_to_features(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """From the raw CSV files in ``folder`` to match features; a run into the same ``path`` replaces its tables."""
+    return jobs.raw_files_to_features(spark, folder, path or new_work_folder(spark, "raw_files_to_features"))
 
 
 def tour_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
