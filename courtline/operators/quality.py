@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import codes
+from courtline.session import shared_checkpoint_root
 
 VALID_SCORES = ["0", "15", "30", "40", "AD"]
 VALID_PLAYER_CODES = [0, 1, 2]
+# Up to so many groups of repeated rows (about 100 bytes each) are sent to every executor.
+BROADCAST_GROUPS = 250_000
 
 
 def _row_identity(df: DataFrame) -> DataFrame:
@@ -27,14 +30,17 @@ def tag_point_rows(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame
     Outcomes: orphan_match, bad_score, bad_point_number, bad_player_code,
     duplicate (an identical otherwise-valid row was kept) and valid.  Exactly
     one copy of each group of identical valid rows is kept: the one at the
-    smallest file position.  The kept copies are found with a grouping on all
-    columns (partial aggregation collapses copies before the shuffle) and
-    matched back on the unique row key, so a group holding a large share of
-    the log never lands in one task.
+    smallest file position.  Groups are found by two hashes of all columns, so
+    only hashes and positions are shuffled, and copies collapse before that.
+    The groups of two or more rows are then matched with the whole rows, which
+    stay where they are unless there are very many such groups.
     """
     data_cols = slam_points.columns
+    spark = slam_points.sparkSession
+    shared_checkpoint_root(spark)
     listed = slam_matches.select("match_id").distinct().withColumn("_listed", F.lit(True))
-    rows = _row_identity(slam_points).join(listed, "match_id", "left")
+    keys = {f"_key_{seed}": codes.row_hash(data_cols, seed) for seed in (0, 1)}
+    rows = _row_identity(slam_points).withColumns(keys).join(listed, "match_id", "left")
     score_ok = F.col("P1Score").isin(VALID_SCORES) & F.col("P2Score").isin(VALID_SCORES)
     number_ok = F.col("PointNumber").rlike(r"^[0-9]+$") | F.col("PointNumber").startswith("0")
     players_ok = F.col("PointServer").isin(VALID_PLAYER_CODES) & F.col("PointWinner").isin(VALID_PLAYER_CODES)
@@ -45,22 +51,20 @@ def tag_point_rows(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame
         .when(~F.coalesce(players_ok, F.lit(False)), F.lit("bad_player_code"))
     )
     tagged = rows.withColumn("_early", early)
-    kept = (
+    place = F.struct("_file", "_pos")
+    repeated = (
         tagged.where(F.col("_early").isNull())
-        .groupBy(*data_cols)
-        .agg(F.min(F.struct("_file", "_pos")).alias("_first"))
-        .select(F.col("_first._file").alias("_file"), F.col("_first._pos").alias("_pos"), F.lit(True).alias("_kept"))
-    )
-    return (
-        tagged.join(kept, ["_file", "_pos"], "left")
-        .withColumn(
-            "outcome",
-            F.coalesce(
-                F.col("_early"), F.when(F.col("_kept"), F.lit("valid")).otherwise(F.lit("duplicate"))
-            ),
-        )
-        .select(*data_cols, "outcome")
+        .groupBy(*keys)
+        .agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .where("_copies > 1")
+        .drop("_copies")
+        .checkpoint(eager=True)
     )
+    if repeated.count() <= BROADCAST_GROUPS:
+        repeated = F.broadcast(repeated)
+    is_copy = F.coalesce(F.col("_first") != place, F.lit(False))
+    outcome = F.coalesce("_early", F.when(is_copy, F.lit("duplicate")).otherwise(F.lit("valid")))
+    return tagged.join(repeated, list(keys), "left").withColumn("outcome", outcome).select(*data_cols, "outcome")
 
 
 def tag_tour_rows(tour_matches: DataFrame) -> DataFrame:
