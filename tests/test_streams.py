@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtline.operators import features, slams, tour
-from courtline.plans import keyed_table
-from courtline.sources.tables import TennisTables, read_table
+from courtline.plans import catalog, keyed_table
+from courtline.sources.tables import TABLE_NAMES, TennisTables, read_table
 from courtline.streaming import live
 from helpers import assert_same_rows, spark_rows
 
@@ -106,3 +106,24 @@ def test_tour_and_event_streams_equal_batch(spark, sf0001, tmp_path):
 
     batch = slams.event_points(t.slam_matches, t.slam_points, t.tour_matches).where("PointNumber IS NOT NULL")
     assert_same_rows(spark_rows(jobs.read_event_table(spark, events)), spark_rows(batch))
+
+
+@pytest.fixture(scope="module")
+def split_tables(sf0001, tmp_path_factory):
+    """The source tables, each as a folder of two files."""
+    folder = tmp_path_factory.mktemp("split")
+    for name in (*TABLE_NAMES, "live_points"):
+        (folder / f"{name}.parquet").mkdir()
+        land_in_parts(folder / f"{name}.parquet", f"{sf0001}/{name}.parquet", 2)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "event_points_stream",
+    ],
+)
+def test_streams_read_tables_of_several_files(spark, sf0001, split_tables, name):
+    query = getattr(catalog, name)
+    assert_same_rows(spark_rows(query(spark, split_tables)), spark_rows(query(spark, sf0001)))
