@@ -126,6 +126,7 @@ def split_tables(sf0001, tmp_path_factory):
         "live_scoreboard_stream",
         "live_momentum_stream",
         "play_stretches_stream",
+        "live_serve_rates_stream",
     ],
 )
 def test_streams_read_tables_of_several_files(spark, sf0001, split_tables, name):
