@@ -128,6 +128,7 @@ def split_tables(sf0001, tmp_path_factory):
         "play_stretches_stream",
         "live_serve_rates_stream",
         "point_feed_dedup_stream",
+        "tour_results_stream",
     ],
 )
 def test_streams_read_tables_of_several_files(spark, sf0001, split_tables, name):
