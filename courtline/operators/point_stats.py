@@ -8,7 +8,7 @@ parse the file name, so the name is parsed once per file, not once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import codes
@@ -61,15 +61,20 @@ def break_point_conversion(slam_points: DataFrame) -> DataFrame:
     )
 
 
-def distinct_points(slam_points: DataFrame) -> DataFrame:
-    """One row per group of identical point rows (all columns equal, nulls equal)."""
-    return slam_points.dropDuplicates()
+def distinct_points(slam_points: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of one row per group of identical point rows (all columns equal, nulls equal).
+
+    Two hashes of the whole row tell different rows apart; so only they and the
+    given columns are shuffled.
+    """
+    hashes = [codes.row_hash(slam_points.columns, seed).alias(f"_hash{seed}") for seed in (0, 1)]
+    return slam_points.select(*columns, *hashes).distinct().drop("_hash0", "_hash1")
 
 
 def match_points_won(slam_points: DataFrame) -> DataFrame:
     """Per match, after removing exact copies: points played and each player's share."""
     return (
-        distinct_points(slam_points)
+        slam_points.dropDuplicates()
         .groupBy("match_id")
         .agg(
             F.count_if(F.col("PointWinner").isin(1, 2)).alias("points_played"),
@@ -281,29 +286,27 @@ def momentum_runs(slam_points: DataFrame) -> DataFrame:
     runs.  Runs are found as islands: within a match, the point's position
     minus its position among the same player's points is constant along a run.
     """
-    pts = (
-        distinct_points(slam_points)
-        .where(F.col("PointWinner").isin(1, 2) & F.col("PointNumber").rlike(r"^[0-9]+$"))
-        .select("match_id", F.col("PointNumber").cast("long").alias("pn"), "PointWinner")
-        .where(F.col("pn") > 0)
-    )
+    counted = slam_points.where(F.col("PointWinner").isin(1, 2) & F.col("PointNumber").rlike(r"^[0-9]+$"))
+    number = F.col("PointNumber").cast("long").alias("pn")
+    pts = distinct_points(counted, F.col("match_id"), number, F.col("PointWinner")).where(F.col("pn") > 0)
     in_match = Window.partitionBy("match_id").orderBy("pn")
     in_side = Window.partitionBy("match_id", "PointWinner").orderBy("pn")
-    islands = pts.withColumn("_island", F.row_number().over(in_match) - F.row_number().over(in_side))
-    runs = islands.groupBy("match_id", "PointWinner", "_island").agg(F.count(F.lit(1)).alias("_len"))
-    longest = runs.groupBy("match_id").agg(
-        F.coalesce(F.max(F.when(F.col("PointWinner") == 1, F.col("_len"))), F.lit(0)).cast("int").alias("_r1"),
-        F.coalesce(F.max(F.when(F.col("PointWinner") == 2, F.col("_len"))), F.lit(0)).cast("int").alias("_r2"),
+    islands = pts.select(
+        "match_id",
+        "PointWinner",
+        (F.row_number().over(in_match) - F.row_number().over(in_side)).alias("_island"),
+        F.coalesce(F.lag("pn").over(in_match) == F.col("pn"), F.lit(False)).alias("_repeated"),
     )
-    summary = pts.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("points"), F.count_distinct("pn").alias("_distinct_pn")
+    runs = islands.groupBy("match_id", "PointWinner", "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.bool_or("_repeated").alias("_repeated")
     )
-    ordered = F.col("points") == F.col("_distinct_pn")
-    return summary.join(longest, "match_id").select(
-        "match_id",
-        "points",
-        F.when(ordered, F.col("_r1")).alias("p1_longest_run"),
-        F.when(ordered, F.col("_r2")).alias("p2_longest_run"),
+
+    def longest(player: int) -> Column:
+        run = F.max(F.when(F.col("PointWinner") == player, F.col("_len")))
+        return F.when(~F.bool_or("_repeated"), F.coalesce(run, F.lit(0)).cast("int"))
+
+    return runs.groupBy("match_id").agg(
+        F.sum("_len").alias("points"), longest(1).alias("p1_longest_run"), longest(2).alias("p2_longest_run")
     )
 
 
