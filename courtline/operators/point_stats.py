@@ -74,7 +74,7 @@ def distinct_points(slam_points: DataFrame, *columns: Column) -> DataFrame:
 def match_points_won(slam_points: DataFrame) -> DataFrame:
     """Per match, after removing exact copies: points played and each player's share."""
     return (
-        slam_points.dropDuplicates()
+        distinct_points(slam_points, F.col("match_id"), F.col("PointWinner"))
         .groupBy("match_id")
         .agg(
             F.count_if(F.col("PointWinner").isin(1, 2)).alias("points_played"),

@@ -12,6 +12,7 @@ from tables import example_points
     "report",
     [
         point_stats.momentum_runs,
+        point_stats.match_points_won,
     ],
 )
 def test_copies_are_found_without_shuffling_whole_rows(spark, report):
