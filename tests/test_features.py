@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import features, slams
+from helpers import assert_same_rows, spark_rows
 from tables import EXAMPLE_ID, example_matches, example_points, example_tour, winner_rows
 
 
@@ -57,6 +59,20 @@ def test_without_label_the_winner_stays_null(spark):
     assert row.winner is None
 
 
+def test_points_of_a_heavy_match_stay_in_several_tasks(spark, monkeypatch):
+    light = {"match_id": "2019-ausopen-MS702", "year": 2019, "slam": "ausopen", "player1": "A. Bell", "player2": "E. Fox"}
+    matches = example_matches(spark, [light, light | {"match_id": "2019-ausopen-MS703"}])
+    few = example_points(spark, light["match_id"], drop_numbers=("8",))
+    points = example_points(spark).union(few).repartition(4)
+    expected = spark_rows(slams.event_points(matches, points, example_tour(spark)))
+
+    monkeypatch.setattr(slams, "BROADCAST_MATCH_ROWS", 0)
+    monkeypatch.setattr(slams, "HEAVY_MATCH_POINTS", 8)
+    events = slams.event_points(matches, points, example_tour(spark))
+    assert_same_rows(spark_rows(events), expected)
+    assert events.where(F.col("match_id") == EXAMPLE_ID).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_namesake_in_the_same_event_multiplies_rows(spark):
     tour = example_tour(spark, extra_players=[("Abe Bell", 35.0, 0, 2019)])
     events = slams.event_points(example_matches(spark), example_points(spark), tour)
