@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from courtline.functions import codes
 from courtline.operators import slams
+from courtline.session import shared_checkpoint_root
+
+# Up to so many groups of identical rows (a few numbers each, under 100 bytes) are sent to every executor.
+BROADCAST_GROUPS = 2_000_000
 
 
 def _serve():
@@ -326,8 +330,26 @@ def heavy_match_ids(slam_points: DataFrame, min_share: float = 0.01) -> DataFram
 
 
 def copy_groups(slam_points: DataFrame) -> DataFrame:
-    """Each group of identical point rows once, with the number of copies it had."""
-    return slam_points.groupBy(*slam_points.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Each group of identical point rows once, with the number of copies it had.
+
+    Two hashes of the whole row find the groups of two or more rows.  Only such
+    rows are shuffled as a whole; all others stay where they are, unless there
+    are more groups of copies than can be sent to every executor.
+    """
+    shared_checkpoint_root(slam_points.sparkSession)
+    columns = slam_points.columns
+    keys = {f"_key_{seed}": codes.row_hash(columns, seed) for seed in (0, 1)}
+    rows = slam_points.withColumns(keys)
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys).checkpoint(eager=True)
+
+    def grouped(some: DataFrame) -> DataFrame:
+        return some.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    if repeated.count() > BROADCAST_GROUPS:
+        return grouped(slam_points)
+    single = rows.join(F.broadcast(repeated), list(keys), "left_anti")
+    copied = rows.join(F.broadcast(repeated), list(keys), "left_semi")
+    return single.select(*columns, F.lit(1).cast("long").alias("copies")).unionByName(grouped(copied))
 
 
 def copy_report(groups: DataFrame) -> DataFrame:
