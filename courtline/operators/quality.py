@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import codes
+from courtline.operators.point_stats import BROADCAST_GROUPS
 from courtline.session import shared_checkpoint_root
 
 VALID_SCORES = ["0", "15", "30", "40", "AD"]
 VALID_PLAYER_CODES = [0, 1, 2]
-# Up to so many groups of repeated rows (about 100 bytes each) are sent to every executor.
-BROADCAST_GROUPS = 250_000
+MOST_OUTCOMES = 8
 
 
 def _row_identity(df: DataFrame) -> DataFrame:
-    """File and position of each row of a file scan: a unique, stable row key."""
-    return df.withColumns({"_file": F.col("_metadata.file_path"), "_pos": F.col("_metadata.row_index")})
+    """A stable 64-bit key of each row of a file scan, from its file and position."""
+    return df.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of each group of two or more rows with equal ``keys``, the row that is kept: the one with the smallest key ``_row``.
+
+    All columns are plain numbers, so that Spark groups them in a hash table, without sorting.
+    """
+    groups = rows.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    return groups.where("_copies > 1").drop("_copies")
 
 
 def tag_point_rows(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame:
@@ -29,9 +38,9 @@ def tag_point_rows(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame
 
     Outcomes: orphan_match, bad_score, bad_point_number, bad_player_code,
     duplicate (an identical otherwise-valid row was kept) and valid.  Exactly
-    one copy of each group of identical valid rows is kept: the one at the
-    smallest file position.  Groups are found by two hashes of all columns, so
-    only hashes and positions are shuffled, and copies collapse before that.
+    one copy of each group of identical valid rows is kept.  Groups are found by
+    two hashes of all columns, so only hashes and row keys are shuffled, and
+    copies collapse before that.
     The groups of two or more rows are then matched with the whole rows, which
     stay where they are unless there are very many such groups.
     """
@@ -51,18 +60,10 @@ def tag_point_rows(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame
         .when(~F.coalesce(players_ok, F.lit(False)), F.lit("bad_player_code"))
     )
     tagged = rows.withColumn("_early", early)
-    place = F.struct("_file", "_pos")
-    repeated = (
-        tagged.where(F.col("_early").isNull())
-        .groupBy(*keys)
-        .agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"))
-        .where("_copies > 1")
-        .drop("_copies")
-        .checkpoint(eager=True)
-    )
+    repeated = first_copies(tagged.where(F.col("_early").isNull()), list(keys)).checkpoint(eager=True)
     if repeated.count() <= BROADCAST_GROUPS:
         repeated = F.broadcast(repeated)
-    is_copy = F.coalesce(F.col("_first") != place, F.lit(False))
+    is_copy = F.coalesce(F.col("_first") != F.col("_row"), F.lit(False))
     outcome = F.coalesce("_early", F.when(is_copy, F.lit("duplicate")).otherwise(F.lit("valid")))
     return tagged.join(repeated, list(keys), "left").withColumn("outcome", outcome).select(*data_cols, "outcome")
 
@@ -81,7 +82,14 @@ def tag_tour_rows(tour_matches: DataFrame) -> DataFrame:
 def write_by_outcome(tagged: DataFrame, path: str) -> None:
     """Write tagged rows once, partitioned by outcome (valid = clean table), to a new ``path``."""
     # Few outcomes: each task writes at most one file per outcome, so no extra shuffle is needed.
-    tagged.write.partitionBy("outcome").parquet(path)
+    # With one writer for each of them, whole rows need not be sorted by outcome either.
+    conf, writers = tagged.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, MOST_OUTCOMES)
+    try:
+        tagged.write.partitionBy("outcome").parquet(path)
+    finally:
+        conf.set(writers, before)
 
 
 def outcome_counts(tagged: DataFrame) -> DataFrame:

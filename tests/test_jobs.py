@@ -98,6 +98,14 @@ def test_point_validation_writes_clean_and_quarantine(spark, sf0001, tmp_path):
     assert clean.count() <= valid_distinct.count()
 
 
+def test_repeated_points_are_found_without_sorting_the_log(spark, sf0001):
+    rows = quality._row_identity(TennisTables.load(spark, sf0001).slam_points).withColumn("key", F.xxhash64("match_id", "PointNumber"))
+    found = quality.first_copies(rows, ["key"])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = rows.groupBy("key").agg(F.min("_row"), F.count("*").alias("n")).where("n > 1").drop("n")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_dedup_report_laws(spark, sf0001):
     points = TennisTables.load(spark, sf0001).slam_points
     report = point_stats.copy_report(point_stats.copy_groups(points)).collect()
