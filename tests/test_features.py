@@ -73,6 +73,14 @@ def test_points_of_a_heavy_match_stay_in_several_tasks(spark, monkeypatch):
     assert events.where(F.col("match_id") == EXAMPLE_ID).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_points_of_a_heavy_match_that_one_task_reads_are_dealt_to_several(spark, monkeypatch):
+    monkeypatch.setattr(slams, "BROADCAST_MATCH_ROWS", 0)
+    monkeypatch.setattr(slams, "HEAVY_MATCH_POINTS", 3)
+    events = slams.event_points(example_matches(spark), example_points(spark).coalesce(1), example_tour(spark))
+    per_task = events.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and max(row["count"] for row in per_task) <= 3
+
+
 def test_namesake_in_the_same_event_multiplies_rows(spark):
     tour = example_tour(spark, extra_players=[("Abe Bell", 35.0, 0, 2019)])
     events = slams.event_points(example_matches(spark), example_points(spark), tour)
