@@ -300,12 +300,19 @@ def name_collisions(tour_matches: DataFrame) -> DataFrame:
 
 
 def orphan_points(slam_points: DataFrame, slam_matches: DataFrame) -> DataFrame:
-    """Point logs whose match id is in no match list (any draw)."""
-    listed = slam_matches.select("match_id").distinct()
+    """Point logs whose match id is in no match list (any draw).
+
+    Points and match lists are counted together: Spark would move an anti join
+    below the count, and then sort every point row for it.
+    """
+    listed = slam_matches.where(F.col("match_id").isNotNull()).select("match_id", F.lit(0).alias("points"), F.lit(1).alias("listed"))
+    logged = slam_points.select("match_id", F.lit(1).alias("points"), F.lit(0).alias("listed"))
     return (
-        slam_points.groupBy("match_id")
-        .agg(F.count(F.lit(1)).alias("point_rows"))
-        .join(listed, "match_id", "left_anti")
+        logged.unionByName(listed)
+        .groupBy("match_id")
+        .agg(F.sum("points").alias("point_rows"), F.max("listed").alias("listed"))
+        .where(F.col("listed") == 0)
+        .drop("listed")
     )
 
 

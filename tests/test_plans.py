@@ -72,3 +72,9 @@ def test_one_event_reads_only_its_range_of_match_ids(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(match_id,2019-wimbledon-" in text and "LessThanOrEqual(match_id,2019-wimbledon-" in text
+
+
+def test_points_are_counted_without_sorting_or_joining_them(spark, sf0001):
+    t = TennisTables.load(spark, sf0001)
+    text = slams.orphan_points(t.slam_points, t.slam_matches)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [match_id" in text and "Join" not in text
