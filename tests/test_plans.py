@@ -78,3 +78,12 @@ def test_points_are_counted_without_sorting_or_joining_them(spark, sf0001):
     t = TennisTables.load(spark, sf0001)
     text = slams.orphan_points(t.slam_points, t.slam_matches)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [match_id" in text and "Join" not in text
+
+
+def test_file_names_are_parsed_once_per_file(spark, sf0001):
+    t = TennisTables.load(spark, sf0001)
+    complete = slams.complete_events(t.slam_matches, t.slam_points, t.tour_matches)
+    lines = complete._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    count = next(i for i, line in enumerate(lines) if "Aggregate [source_file" in line)
+    scan = next(i for i, line in enumerate(lines) if i > count and "Relation" in line)
+    assert "regexp_extract" not in "".join(lines[count:scan])
